@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platebook.operators import habits, ledger, spending
+from platebook.operators import (
+    approx,
+    delivery,
+    graph,
+    habits,
+    ledger,
+    models,
+    pooled,
+    quality,
+    restaurants,
+    sampling,
+    spending,
+    vocabulary,
+)
+from platebook.operators.joins import rows_of_latest_exports
 from platebook.sources import tables as T
 
 
@@ -87,3 +101,194 @@ def order_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_restaurant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.repeat_restaurant_share(T.order_lines(spark, data_dir))
+
+
+# Restaurants --------------------------------------------------------------
+
+def restaurant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.restaurant_counts(T.restaurant_names(spark, data_dir))
+
+
+def favorite_restaurants_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.favorite_restaurants_chart(T.restaurant_names(spark, data_dir))
+
+
+def spend_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.spend_by_restaurant(
+        T.order_lines(spark, data_dir), T.restaurant_names(spark, data_dir)
+    )
+
+
+def restaurant_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.restaurant_name_resolution(T.restaurant_names(spark, data_dir))
+
+
+def restaurant_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.restaurant_name_cleanup(T.restaurant_names(spark, data_dir))
+
+
+def chain_outlet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.chain_outlet_counts(T.restaurant_names(spark, data_dir))
+
+
+def orders_without_restaurant_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.orders_without_restaurant_name(
+        T.order_lines(spark, data_dir), T.restaurant_names(spark, data_dir)
+    )
+
+
+def restaurant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.restaurant_reach(T.order_lines(spark, data_dir))
+
+
+def popular_restaurants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurants.popular_restaurants_by_city(
+        T.restaurant_names(spark, data_dir), T.exports(spark, data_dir)
+    )
+
+
+def restaurant_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the label-propagation rounds eagerly; returns the final labels."""
+    return graph.restaurant_entity_groups(T.restaurant_names(spark, data_dir))
+
+
+# Delivery -----------------------------------------------------------------
+
+def _latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows_of_latest_exports(T.trips(spark, data_dir), T.exports(spark, data_dir))
+
+
+def delivery_time_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_time_chart(T.trips(spark, data_dir))
+
+
+def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_by_distance(T.trips(spark, data_dir))
+
+
+def delivery_minutes_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_minutes_by_city(_latest_trips(spark, data_dir))
+
+
+def delivery_minutes_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_minutes_percentiles(_latest_trips(spark, data_dir))
+
+
+def delivery_minutes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_minutes_by_hour(_latest_trips(spark, data_dir))
+
+
+def delivery_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_time_trend(_latest_trips(spark, data_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(_latest_trips(spark, data_dir))
+
+
+# Words --------------------------------------------------------------------
+
+def tokenize_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.tokenize_items(T.order_lines(spark, data_dir))
+
+
+def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.remove_stop_words(T.order_lines(spark, data_dir), T.stop_words(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.token_counts(T.order_lines(spark, data_dir), T.stop_words(spark, data_dir))
+
+
+def favorite_products_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.favorite_products_cloud(T.order_lines(spark, data_dir), T.stop_words(spark, data_dir))
+
+
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.top_terms(T.order_lines(spark, data_dir), T.stop_words(spark, data_dir))
+
+
+def token_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rows_of_latest_exports(T.order_lines(spark, data_dir))
+    return vocabulary.token_trend_by_month(lines, T.stop_words(spark, data_dir))
+
+
+def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rows_of_latest_exports(T.order_lines(spark, data_dir))
+    return vocabulary.token_pairs(lines, T.stop_words(spark, data_dir))
+
+
+def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.distinctive_terms(T.order_lines(spark, data_dir), T.stop_words(spark, data_dir))
+
+
+def vocabulary_by_locale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.vocabulary_by_locale(
+        T.order_lines(spark, data_dir), T.stop_words(spark, data_dir), T.exports(spark, data_dir)
+    )
+
+
+def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rows_of_latest_exports(T.order_lines(spark, data_dir))
+    return vocabulary.approx_top_tokens(lines, T.stop_words(spark, data_dir))
+
+
+# Across accounts ----------------------------------------------------------
+
+def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.account_activity_summary(T.order_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.cohort_retention(T.order_lines(spark, data_dir))
+
+
+def pooled_monthly_spend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.pooled_monthly_spend_by_city(T.order_lines(spark, data_dir), T.exports(spark, data_dir))
+
+
+def monthly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.monthly_active_accounts(T.order_lines(spark, data_dir))
+
+
+def pooled_eating_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooled.pooled_eating_hours_by_city(T.order_lines(spark, data_dir), T.exports(spark, data_dir))
+
+
+def approx_restaurant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_restaurant_reach(T.order_lines(spark, data_dir))
+
+
+def approx_monthly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_accounts(T.order_lines(spark, data_dir))
+
+
+def sampled_orders_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sampled_orders_per_account(T.order_lines(spark, data_dir))
+
+
+def account_habit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the clustering model eagerly; returns each account's cluster."""
+    return models.account_habit_clusters(T.order_lines(spark, data_dir))
+
+
+def next_month_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_month_spend_forecast(T.order_lines(spark, data_dir))
+
+
+# Data quality -------------------------------------------------------------
+
+def parse_export_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.parse_export_times(T.order_lines(spark, data_dir), T.trips(spark, data_dir))
+
+
+def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_calendar(T.order_lines(spark, data_dir))
+
+
+def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_lines_typed(T.order_lines(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_report(T.order_lines(spark, data_dir))
