@@ -21,9 +21,12 @@ from platebook.operators import (
     restaurants,
     sampling,
     spending,
+    uploads,
     vocabulary,
 )
 from platebook.operators.joins import rows_of_latest_exports
+from platebook.plans import ingest, merge
+from platebook.session import fresh_work_dir
 from platebook.sources import tables as T
 
 
@@ -292,3 +295,87 @@ def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(T.order_lines(spark, data_dir))
+
+
+# Uploaded files -----------------------------------------------------------
+# These jobs materialise text or write tables below a fresh folder inside the
+# session's checkpoint folder (``spark.checkpoint.dir``) and return lazy
+# DataFrames over what was written.
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_work_dir(spark, "csv-scan")
+    return uploads.csv_scan(spark, T.upload_lines(spark, data_dir), folder)
+
+
+def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_work_dir(spark, "delimited-scan")
+    return uploads.delimited_scan(spark, T.upload_lines(spark, data_dir), folder)
+
+
+def file_profile_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_work_dir(spark, "file-profile")
+    return uploads.file_profile(spark, T.upload_lines(spark, data_dir), folder)
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.normalize_columns(T.upload_lines(spark, data_dir))
+
+
+def upload_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_file_catalog(T.upload_lines(spark, data_dir), T.exports(spark, data_dir))
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_work_dir(spark, "quarantine")
+    return uploads.quarantined_lines(spark, T.upload_lines(spark, data_dir), folder)
+
+
+def _ingested(spark: SparkSession, data_dir: str, table: str, files_per_run: int | None = None) -> DataFrame:
+    out = fresh_work_dir(spark, "ingest")
+    ingest.ingest_uploads(
+        spark, T.upload_lines(spark, data_dir), T.exports(spark, data_dir), out, files_per_run=files_per_run
+    )
+    return ingest.read_ingested(spark, out, table)
+
+
+def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingests all uploads into a fresh folder; returns the curated order rows."""
+    return _ingested(spark, data_dir, "orders")
+
+
+def upload_names_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir, "names")
+
+
+def upload_trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir, "trips")
+
+
+def export_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest as a sequence of committed runs of up to 100 files each."""
+    return _ingested(spark, data_dir, "orders", files_per_run=100)
+
+
+def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the export table and the ingested uploads into a fresh curated table."""
+    exports = T.exports(spark, data_dir)
+    ingested = export_ingest(spark, data_dir).drop("file_id", "line_no")
+    table = fresh_work_dir(spark, "curated-orders")
+    lines = T.order_lines(spark, data_dir)
+    merge.merge_latest_exports(spark, table, lines, exports)
+    merge.merge_latest_exports(spark, table, ingested.select(*lines.columns), exports)
+    return merge.read_curated(spark, table)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes every chart table in a fresh folder; returns the spending tiles written."""
+    out = fresh_work_dir(spark, "dashboards")
+    merge.refresh_dashboards(
+        spark,
+        out,
+        T.order_lines(spark, data_dir),
+        T.restaurant_names(spark, data_dir),
+        T.trips(spark, data_dir),
+        T.stop_words(spark, data_dir),
+    )
+    return merge.read_curated(spark, f"{out}/spending_tiles")
