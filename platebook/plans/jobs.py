@@ -27,6 +27,9 @@ from platebook.operators import (
 from platebook.operators.joins import rows_of_latest_exports
 from platebook.plans import ingest, merge
 from platebook.session import fresh_work_dir
+from platebook.streaming import changelog as stream_charts_log
+from platebook.streaming import charts as stream_charts
+from platebook.streaming import ingest as stream_ingest
 from platebook.sources import tables as T
 
 
@@ -379,3 +382,43 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         T.stop_words(spark, data_dir),
     )
     return merge.read_curated(spark, f"{out}/spending_tiles")
+
+
+# Streaming ----------------------------------------------------------------
+# The export table is read as a stream of its Parquet files (a folder that
+# receives new files keeps the tables current); each job runs the stream to
+# the end of the files present and returns the maintained table.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streaming_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-monthly-spend")
+    lines = stream_charts_log.table_stream(spark, data_dir, f"{T.ORDER_LINES}.parquet")
+    return stream_charts.run_monthly_spend(spark, lines, out, ck)
+
+
+def streaming_order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-order-frequency")
+    lines = stream_charts_log.table_stream(spark, data_dir, f"{T.ORDER_LINES}.parquet")
+    return stream_charts.run_order_frequency(spark, lines, out, ck)
+
+
+def streaming_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-dayparts")
+    lines = stream_charts_log.table_stream(spark, data_dir, f"{T.ORDER_LINES}.parquet")
+    return stream_charts.run_daypart_counts(spark, lines, out, ck)
+
+
+def streaming_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-delivery")
+    trips = stream_charts_log.table_stream(spark, data_dir, f"{T.TRIPS}.parquet")
+    return stream_charts.run_delivery_stats(spark, trips, out, ck)
+
+
+def streaming_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-ingest")
+    uploads_stream = stream_charts_log.table_stream(spark, data_dir, f"{T.UPLOAD_LINES}.parquet")
+    return stream_ingest.run_upload_ingest(spark, uploads_stream, T.exports(spark, data_dir), out, ck)
