@@ -44,8 +44,10 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     Used for header lines, whose names become column names.
     """
     s = re.escape(sep)
+    # Each field is matched together with the separator before it, so no
+    # match is empty; the line gets one separator in front for its first field.
     raw = F.regexp_extract_all(
-        line, F.lit(f'(?:^|{s})("(?:[^"]|""){{0,}}+"[^{s}]*+|[^{s}]*+)'), 1
+        F.concat(F.lit(sep), line), F.lit(f'{s}("(?:[^"]|""){{0,}}+"[^{s}]*+|[^{s}]*+)'), 1
     )
     return F.transform(
         raw,
