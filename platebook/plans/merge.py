@@ -69,9 +69,16 @@ def latest_export_rows(
     """(rows of each account's newest export, accounts touched by ``incoming``).
 
     Newest by ``data_exports.delivered_at``, then export id, among the
-    exports that have rows in the curated table or the incoming rows.
+    exports that have rows in the curated table or the incoming rows. An
+    export present in ``incoming`` takes its rows from there only, so merging
+    the same rows again changes nothing.
     """
-    combined = incoming if curated is None else incoming.unionByName(curated.select(*incoming.columns))
+    combined = incoming
+    if curated is not None:
+        # Incoming rows of an export replace that export's curated rows whole.
+        delivered = incoming.select("export_id").distinct()
+        rest = join_small(curated.select(*incoming.columns), delivered, "export_id", "left_anti")
+        combined = incoming.unionByName(rest)
     present = combined.select("account_id", "export_id").distinct()
     dated = present.join(exports.select("export_id", "delivered_at"), "export_id", "left")
     latest = dated.groupBy("account_id").agg(
