@@ -23,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platebook.operators.joins import join_small
 from platebook.operators.uploads import ingest_rows, rejected_with_text
 from platebook.sources.uploads import NAMES_FILE, ORDER_FILE, TRIPS_FILE, distinct_lines, parsed_files
 
@@ -96,10 +97,11 @@ def ingest_uploads(
     committed by this call.
     """
     committed = 0
+    lines = distinct_lines(upload_lines).where(F.col("file_name").isin(*TABLES.values()))
+    keys = ["file_id", "line_no"]
     while True:
         done = _committed_keys(spark, out_dir)
-        lines = distinct_lines(upload_lines).where(F.col("file_name").isin(*TABLES.values()))
-        pending = lines if done is None else lines.join(done, ["file_id", "line_no"], "left_anti")
+        pending = lines if done is None else lines.join(done, keys, "left_anti")
         pending_files = pending.groupBy("file_id").agg(F.min("received_at").alias("first"))
         if files_per_run is not None:
             pending_files = pending_files.orderBy("first", "file_id").limit(files_per_run)
@@ -108,10 +110,23 @@ def ingest_uploads(
             return committed
         run = f"run-{uuid.uuid4().hex}"
         staging = os.path.join(out_dir, "staging", run)
-        taken = pending.join(pending_files, "file_id", "left_semi").select("file_id", "line_no")
-        # Headers come from all lines, so late lines of committed files still parse.
-        wanted = taken.unionByName(pending_files.select("file_id", F.lit(0).alias("line_no"))).distinct()
-        subset = upload_lines.join(wanted, ["file_id", "line_no"], "left_semi")
+        # All lines of this run's files, each flagged when no committed run has
+        # taken it yet. Headers of files seen before are kept so late lines
+        # still parse. One checkpoint holds the run's input for every step below.
+        run_lines = join_small(lines, pending_files, "file_id", "left_semi")
+        if done is not None:
+            run_done = join_small(done, pending_files, "file_id", "left_semi").withColumn("_done", F.lit(True))
+            run_lines = run_lines.join(run_done, keys, "left")
+        else:
+            run_lines = run_lines.withColumn("_done", F.lit(None).cast("boolean"))
+        subset = (
+            run_lines.withColumn("_taken", F.col("_done").isNull())
+            .where(F.col("_taken") | (F.col("line_no") == 0))
+            .drop("_done")
+            .checkpoint(eager=True)
+        )
+        taken = subset.where("_taken").select(*keys)
+        subset = subset.drop("_taken")
         parsed = parsed_files(spark, subset, os.path.join(out_dir, "scratch", run)).checkpoint(eager=True)
         for table, file_name in TABLES.items():
             ingest_rows(parsed, exports, file_name).write.parquet(os.path.join(staging, table))
