@@ -5,7 +5,8 @@ Tables are Parquet folders partitioned by a hash bucket of their key
 rows touch, with Spark's dynamic partition overwrite: each touched bucket is
 replaced as a whole in the job's commit, so an account (or export) never
 shows a mix of old and new rows. The replacement rows are checkpointed first,
-which cuts their lineage from the folder being overwritten. Merging the same
+which cuts their lineage from the folder being overwritten; a new table is
+written straight from its plan. Merging the same
 input twice leaves the table unchanged.
 """
 
@@ -53,10 +54,13 @@ def replace_keys(
         touched = keys.select("_bucket").distinct()
         kept = join_small(current, touched, "_bucket", "left_semi")
         kept = join_small(kept, keys.select(key), key, "left_anti")
-        fresh = fresh.unionByName(kept.select(*fresh.columns))
-    fresh = fresh.checkpoint(eager=True)
+        # The rows read from the folder must not depend on it while it is overwritten.
+        fresh = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
     (
-        fresh.write.mode("overwrite")
+        # Rows of one bucket go to few tasks, so a bucket is a few files, not one per task;
+        # adaptive execution still splits a bucket that holds a large share of the rows.
+        fresh.hint("rebalance", "_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
         .parquet(table_dir)
