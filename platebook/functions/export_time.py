@@ -33,40 +33,38 @@ def wall_clock(c: str | Column) -> Column:
     return F.when(is_export_time(c), F.substring(c, 1, 19).try_cast("timestamp_ntz"))
 
 
-def offset_minutes(c: str | Column) -> Column:
-    """Signed offset in minutes; NULL when the text is not a valid export time."""
-    c = _col(c)
+def _signed_offset_minutes(c: Column) -> Column:
     magnitude = F.substring(c, 22, 2).cast("int") * 60 + F.substring(c, 24, 2).cast("int")
-    signed = F.when(F.substring(c, 21, 1) == "-", -magnitude).otherwise(magnitude)
-    return F.when(wall_clock(c).isNotNull(), signed)
+    return F.when(F.substring(c, 21, 1) == "-", -magnitude).otherwise(magnitude)
 
 
-def instant(c: str | Column) -> Column:
-    """UTC instant (``timestamp``): the wall clock minus the offset.
-
-    Computed from epoch microseconds so the result never depends on the
-    session time zone.
-    """
+def offset_minutes(c: str | Column) -> Column:
+    """Signed offset in minutes; NULL when the text is not a valid export time."""
     c = _col(c)
-    wall_as_utc = F.try_to_timestamp(
-        F.concat(F.substring(c, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
-    )
-    micros = F.unix_micros(wall_as_utc) - offset_minutes(c).cast("long") * F.lit(60_000_000)
-    return F.when(wall_clock(c).isNotNull(), F.timestamp_micros(micros))
+    return F.when(wall_clock(c).isNotNull(), _signed_offset_minutes(c))
 
 
 def instant_micros(c: str | Column) -> Column:
-    """Epoch microseconds of :func:`instant`, for exact duration arithmetic."""
+    """Epoch microseconds of :func:`instant`, for exact duration arithmetic.
+
+    The wall clock is read as if it were UTC and the offset is subtracted,
+    so the result never depends on the session time zone.
+    """
     c = _col(c)
     wall_as_utc = F.try_to_timestamp(
         F.concat(F.substring(c, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
     )
     return F.when(
         wall_clock(c).isNotNull(),
-        F.unix_micros(wall_as_utc) - offset_minutes(c).cast("long") * F.lit(60_000_000),
+        F.unix_micros(wall_as_utc) - _signed_offset_minutes(c).cast("long") * F.lit(60_000_000),
     )
 
 
+def instant(c: str | Column) -> Column:
+    """UTC instant (``timestamp``): the wall clock minus the offset."""
+    return F.timestamp_micros(instant_micros(c))
+
+
 def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from the ``start`` instant to the ``end`` instant.
 
@@ -74,14 +72,8 @@ def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
     when either text is not a valid export time.
     """
     diff = instant_micros(end) - instant_micros(start)
-    # ``div`` on longs truncates toward zero, like int() of a fractional minute.
-    return _long_div(diff, 60_000_000)
-
-
-def _long_div(numerator: Column, denominator: int) -> Column:
-    return F.when(numerator >= 0, F.floor(numerator / F.lit(denominator))).otherwise(
-        -F.floor(-numerator / F.lit(denominator))
-    ).cast("long")
+    # Integral ``div`` on longs truncates toward zero, like int() of a fractional minute.
+    return F.call_function("div", diff, F.lit(60_000_000).cast("long"))
 
 
 def calendar_parts(wall: Column) -> dict[str, Column]:

@@ -54,9 +54,9 @@ def delivery_by_distance(trips: DataFrame) -> DataFrame:
 def completed_trips(trips: DataFrame) -> DataFrame:
     """Completed trips with non-negative, known minutes."""
     points = trip_minutes(trips)
-    return points.where(
-        (F.col("trip_status") == "COMPLETED") & F.col("minutes").isNotNull() & (F.col("minutes") >= 0)
-    )
+    # ``minutes >= 0`` is false for unknown minutes too; one reference keeps
+    # the time parsing from being evaluated again in the pushed-down filter.
+    return points.where((F.col("trip_status") == "COMPLETED") & (F.col("minutes") >= 0))
 
 
 def delivery_minutes_by_city(trips: DataFrame) -> DataFrame:
