@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platebook.session import checkpoint_dir
+
 BROADCAST_ROW_LIMIT = 2_000_000
 """Largest number of rows a join side may have to be broadcast."""
 
@@ -26,11 +28,17 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small.
 
-    The check counts the rows of ``small`` (an aggregate or a dimension table,
-    never the fact table), so the size bound is known, not estimated.
+    The check materialises at most ``row_limit + 1`` rows of ``small`` (an
+    aggregate or a dimension table, never the fact table) in the checkpoint
+    folder and counts them, so the size bound is known, not estimated. When
+    they fit they are all of ``small``, and the broadcast reads them from the
+    checkpoint instead of computing ``small`` a second time.
     """
-    fits = small.limit(row_limit + 1).count() <= row_limit
-    return big.join(F.broadcast(small) if fits else small, on, how)
+    checkpoint_dir(small.sparkSession)
+    head = small.limit(row_limit + 1).checkpoint(eager=True)
+    if head.count() <= row_limit:
+        return big.join(F.broadcast(head), on, how)
+    return big.join(small, on, how)
 
 
 def latest_export_per_account(
