@@ -19,26 +19,32 @@ BROADCAST_ROW_LIMIT = 2_000_000
 """Largest number of rows a join side may have to be broadcast."""
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small.
+def broadcast_if_small(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it is proven to hold at most ``row_limit`` rows.
 
     The check materialises at most ``row_limit + 1`` rows of ``small`` (an
     aggregate or a dimension table, never the fact table) in the checkpoint
     folder and counts them, so the size bound is known, not estimated. When
     they fit they are all of ``small``, and the broadcast reads them from the
-    checkpoint instead of computing ``small`` a second time.
+    checkpoint instead of computing ``small`` again; otherwise ``small`` is
+    returned as it is and joins with it stay shuffle joins.
     """
     checkpoint_dir(small.sparkSession)
     head = small.limit(row_limit + 1).checkpoint(eager=True)
     if head.count() <= row_limit:
-        return big.join(F.broadcast(head), on, how)
-    return big.join(small, on, how)
+        return F.broadcast(head)
+    return small
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small."""
+    return big.join(broadcast_if_small(small, row_limit), on, how)
 
 
 def latest_export_per_account(

@@ -62,3 +62,36 @@ def positions_within(
     return numbered.withColumn(
         position_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
     ).drop("_pid", "_local", "_first", "_offset")
+
+
+def running_totals(
+    df: DataFrame,
+    order_cols: Sequence[Column],
+    value_col: str,
+    total_col: str = "before",
+) -> DataFrame:
+    """Add ``total_col``: the sum of ``value_col`` over all rows before each row in ``order_cols`` order.
+
+    The rows are range-partitioned on the order, so every task holds a slice
+    of it; each task sums its slice, and the small table of per-task sums
+    (one row per task) gives every slice its offset. The order must be total
+    (break ties with a key) so the result is deterministic.
+    """
+    spark = df.sparkSession
+    from platebook.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    keyed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    indexed = keyed.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    within = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    local = indexed.withColumn("_within", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
+    slices = indexed.groupBy("_pid").agg(F.sum(value_col).alias("_slice"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        join_small(local, offsets, "_pid")
+        .withColumn(total_col, F.col("_offset") + F.col("_within"))
+        .drop("_pid", "_local", "_within", "_offset")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.functions.delimited import BYTE_ORDER_MARK
-from platebook.operators.joins import join_small
+from platebook.operators.joins import broadcast_if_small, join_small
 from platebook.sources.uploads import (
     NAMES_FILE,
     ORDER_FILE,
@@ -235,8 +235,19 @@ def shaped_rows(parsed: DataFrame, file_name: str, columns: list[str]) -> DataFr
     return mapped.select("file_id", "line_no", "export_id", *[value_of(c) for c in columns])
 
 
-def ingest_rows(parsed: DataFrame, exports: DataFrame, file_name: str) -> DataFrame:
-    """Rows shaped like the export table for ``file_name``, with account and delivery time."""
+def export_meta(exports: DataFrame) -> DataFrame:
+    """export_id, account_id, exported_at of every export, broadcast when proven small."""
+    return broadcast_if_small(
+        exports.select("export_id", "account_id", F.col("delivered_at").alias("exported_at"))
+    )
+
+
+def ingest_rows(parsed: DataFrame, exports: DataFrame, file_name: str, meta: DataFrame | None = None) -> DataFrame:
+    """Rows shaped like the export table for ``file_name``, with account and delivery time.
+
+    ``meta`` is :func:`export_meta` of ``exports``, for callers that shape
+    several tables against the same exports.
+    """
     if file_name == ORDER_FILE:
         columns = ORDER_COLUMNS
     elif file_name == NAMES_FILE:
@@ -244,8 +255,7 @@ def ingest_rows(parsed: DataFrame, exports: DataFrame, file_name: str) -> DataFr
     else:
         columns = TRIP_COLUMNS
     rows = shaped_rows(parsed, file_name, columns)
-    meta = exports.select("export_id", "account_id", F.col("delivered_at").alias("exported_at"))
-    joined = join_small(rows, meta, "export_id", "left")
+    joined = rows.join(meta if meta is not None else export_meta(exports), "export_id", "left")
     tail = ["exported_at"] if file_name == ORDER_FILE else []
     return joined.select("file_id", "line_no", "account_id", "export_id", *columns, *tail)
 

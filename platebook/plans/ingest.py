@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.operators.joins import join_small
-from platebook.operators.uploads import ingest_rows, rejected_with_text
+from platebook.operators.ranking import running_totals
+from platebook.operators.uploads import export_meta, ingest_rows, rejected_with_text
 from platebook.sources.uploads import NAMES_FILE, ORDER_FILE, TRIPS_FILE, distinct_lines, parsed_files
 
 TABLES = {"orders": ORDER_FILE, "names": NAMES_FILE, "trips": TRIPS_FILE}
@@ -80,6 +81,26 @@ class StopRequested(RuntimeError):
     """Raised by the ``stop_before_commit`` hook to simulate a stopped job."""
 
 
+def _assign_runs(files: DataFrame, files_per_run: int | None, runs: int | None) -> DataFrame:
+    """file_id, run: consecutive files in arrival order share a run.
+
+    ``files_per_run`` caps the files of a run; ``runs`` splits the pending
+    lines into about that many runs of equal line counts (a file is never
+    split, so a very large file may form a run of its own).
+    """
+    if files_per_run is None and runs is None:
+        return files.select("file_id", F.lit(0).cast("long").alias("run"))
+    if files_per_run is not None and runs is not None:
+        raise ValueError("give files_per_run or runs, not both")
+    if files_per_run is not None:
+        weighted, budget = files.withColumn("_w", F.lit(1).cast("long")), float(files_per_run)
+    else:
+        total = files.agg(F.sum("lines")).first()[0] or 0
+        weighted, budget = files.withColumn("_w", F.col("lines")), max(1.0, total / runs)
+    ordered = running_totals(weighted, [F.col("first"), F.col("file_id")], "_w", "_before")
+    return ordered.select("file_id", F.floor(F.col("_before") / F.lit(budget)).cast("long").alias("run"))
+
+
 def ingest_uploads(
     spark: SparkSession,
     upload_lines: DataFrame,
@@ -87,27 +108,31 @@ def ingest_uploads(
     out_dir: str,
     files_per_run: int | None = None,
     stop_before_commit: int | None = None,
+    runs: int | None = None,
 ) -> int:
     """Ingest every uncommitted uploaded line of the three export file types.
 
-    Files are taken in order of first arrival; with ``files_per_run`` at most
-    that many files (by first arrival, then id) go into one committed run, and
-    runs repeat until nothing is left. ``stop_before_commit=k`` stops just
+    Files are taken in order of first arrival (then id) and committed in
+    runs: one run by default, runs of at most ``files_per_run`` files, or
+    about ``runs`` runs of equal line counts, whose size grows with the data
+    so the number of commits does not. ``stop_before_commit=k`` stops just
     before the k-th commit (for restart tests). Returns the number of runs
     committed by this call.
     """
-    committed = 0
-    lines = distinct_lines(upload_lines).where(F.col("file_name").isin(*TABLES.values()))
     keys = ["file_id", "line_no"]
-    while True:
-        done = _committed_keys(spark, out_dir)
-        pending = lines if done is None else lines.join(done, keys, "left_anti")
-        pending_files = pending.groupBy("file_id").agg(F.min("received_at").alias("first"))
-        if files_per_run is not None:
-            pending_files = pending_files.orderBy("first", "file_id").limit(files_per_run)
-        pending_files = pending_files.select("file_id").checkpoint(eager=True)
-        if pending_files.limit(1).count() == 0:
-            return committed
+    lines = distinct_lines(upload_lines).where(F.col("file_name").isin(*TABLES.values()))
+    # Progress as of this call; the runs below only add files not in it.
+    done = _committed_keys(spark, out_dir)
+    pending = lines if done is None else lines.join(done, keys, "left_anti")
+    files = pending.groupBy("file_id").agg(
+        F.min("received_at").alias("first"), F.count(F.lit(1)).alias("lines")
+    )
+    assigned = _assign_runs(files, files_per_run, runs).checkpoint(eager=True)
+    run_ids = sorted(r["run"] for r in assigned.select("run").distinct().collect())
+    meta = export_meta(exports)
+    committed = 0
+    for run_id in run_ids:
+        pending_files = assigned.where(F.col("run") == run_id).select("file_id")
         run = f"run-{uuid.uuid4().hex}"
         staging = os.path.join(out_dir, "staging", run)
         # All lines of this run's files, each flagged when no committed run has
@@ -129,15 +154,14 @@ def ingest_uploads(
         subset = subset.drop("_taken")
         parsed = parsed_files(spark, subset, os.path.join(out_dir, "scratch", run)).checkpoint(eager=True)
         for table, file_name in TABLES.items():
-            ingest_rows(parsed, exports, file_name).write.parquet(os.path.join(staging, table))
+            ingest_rows(parsed, exports, file_name, meta).write.parquet(os.path.join(staging, table))
         rejected_with_text(subset, parsed).write.parquet(os.path.join(staging, QUARANTINE))
         taken.write.parquet(os.path.join(staging, TAKEN))
         if stop_before_commit is not None and committed + 1 >= stop_before_commit:
             raise StopRequested(f"stopped before commit {committed + 1}")
         rename(spark, staging, os.path.join(out_dir, "committed", run))
         committed += 1
-        if files_per_run is None:
-            return committed
+    return committed
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "orders") -> DataFrame | None:

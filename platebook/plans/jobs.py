@@ -333,11 +333,9 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.quarantined_lines(spark, T.upload_lines(spark, data_dir), folder)
 
 
-def _ingested(spark: SparkSession, data_dir: str, table: str, files_per_run: int | None = None) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str, table: str, runs: int | None = None) -> DataFrame:
     out = fresh_work_dir(spark, "ingest")
-    ingest.ingest_uploads(
-        spark, T.upload_lines(spark, data_dir), T.exports(spark, data_dir), out, files_per_run=files_per_run
-    )
+    ingest.ingest_uploads(spark, T.upload_lines(spark, data_dir), T.exports(spark, data_dir), out, runs=runs)
     return ingest.read_ingested(spark, out, table)
 
 
@@ -354,9 +352,13 @@ def upload_trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, "trips")
 
 
+RESUME_RUNS = 8
+"""Committed runs of the restartable ingest: a stop loses at most about an eighth of the work."""
+
+
 def export_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest as a sequence of committed runs of up to 100 files each."""
-    return _ingested(spark, data_dir, "orders", files_per_run=100)
+    """The ingest as about eight committed runs of equal line counts, files in arrival order."""
+    return _ingested(spark, data_dir, "orders", runs=RESUME_RUNS)
 
 
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,20 @@ def test_top_tokens_are_exact_counts(spark):
     assert all(counts[r.token] == r.occurrences_estimate for r in top)
     cutoff = sorted(counts.values(), reverse=True)[len(top) - 1]
     assert all(counts[r.token] >= cutoff for r in top)
+
+
+def test_running_totals_match_a_brute_force_sum(spark):
+    from platebook.operators.ranking import running_totals
+
+    # Skewed weights and tied first keys, broken by the id.
+    rows = [(i, i % 7, 1000 if i == 13 else (i * 37) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k long, w long").repartition(9)
+    got = {
+        r.id: r.before
+        for r in running_totals(df, [F.col("k"), F.col("id")], "w").collect()
+    }
+    acc, want = 0, {}
+    for i, _, w in sorted(rows, key=lambda r: (r[1], r[0])):
+        want[i] = acc
+        acc += w
+    assert got == want

@@ -145,3 +145,21 @@ def test_late_lines_of_a_finished_file_are_ingested(spark, scratch):
     ingest.ingest_uploads(spark, lines, exports, full)
     a, b = ingest.read_ingested(spark, out), ingest.read_ingested(spark, full)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ingest_in_line_sized_runs_equals_one_run(spark, scratch):
+    folder = data_dir("sf0.01")
+    lines, exports = T.upload_lines(spark, folder), T.exports(spark, folder)
+    one = os.path.join(scratch, "one")
+    ingest.ingest_uploads(spark, lines, exports, one)
+    split = os.path.join(scratch, "split")
+    with pytest.raises(ingest.StopRequested):
+        ingest.ingest_uploads(spark, lines, exports, split, runs=4, stop_before_commit=3)
+    # The restart sizes its runs from what is still pending.
+    assert ingest.ingest_uploads(spark, lines, exports, split, runs=4) >= 1
+    assert ingest.ingest_uploads(spark, lines, exports, split, runs=4) == 0
+    assert len(ingest.list_dirs(spark, os.path.join(split, "committed"))) >= 4
+    for table in ("orders", "names", "trips", "quarantine"):
+        a = ingest.read_ingested(spark, one, table)
+        b = ingest.read_ingested(spark, split, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
