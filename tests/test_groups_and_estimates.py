@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.operators import approx, graph, pooled, restaurants, sampling, vocabulary
 from platebook.operators.delivery import completed_trips
 from platebook.operators.joins import rows_of_latest_exports

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.operators import spending
 from platebook.operators.joins import rows_of_latest_exports
 from platebook.plans import merge

@@ -1,6 +1,6 @@
 """Physical plans: pruning, pushdown, map-side combine, group limits, no Python in hot paths."""
 
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.plans import jobs
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.operators.reference_sql import reference_sql
 from platebook.plans import jobs
 

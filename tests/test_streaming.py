@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.operators import delivery, habits, spending
 from platebook.plans import ingest
 from platebook.sources import tables as T

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from datadirs import data_dir
 from platebook.functions.delimited import field_count, split_fields, unclosed_quote
 from platebook.operators import uploads
 from platebook.plans import ingest
