@@ -4,8 +4,9 @@ The graph is bipartite: restaurant ids on one side, name keys on the other.
 Labels start as the id itself and spread by alternating minimum
 aggregations (id -> name -> id) until no label changes. Each round is a pair
 of aggregations with map-side combine, so a chain name carried by many ids
-never forms one hot task; each round's labels are checkpointed to keep the
-lineage short.
+never forms one hot task, followed by one pointer-jumping step (a node takes
+its label's label), so a long chain of ids needs about logarithmically many
+rounds. Each round's labels are checkpointed to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_R
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
         reached = edges.join(key_label, "key").select("node", "label")
+        propagated = labels.unionByName(reached).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself a node of the same component, so
+        # taking that node's label too halves the distance still to travel.
         updated = (
-            labels.unionByName(reached)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            propagated.alias("a")
+            .join(propagated.alias("b"), F.col("a.label") == F.col("b.node"), "left")
+            .select(F.col("a.node").alias("node"), F.least("a.label", "b.label").alias("label"))
             .checkpoint(eager=True)
         )
         changed = (

@@ -164,3 +164,16 @@ def test_running_totals_match_a_brute_force_sum(spark):
         want[i] = acc
         acc += w
     assert got == want
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # Made-up ids linked in one chain: id i and id i + 1 share name key i.
+    n = 300
+    edges = spark.createDataFrame(
+        [(f"r{i:03d}", f"k{i:03d}") for i in range(n - 1)] + [(f"r{i + 1:03d}", f"k{i:03d}") for i in range(n - 1)],
+        "node string, key string",
+    )
+    nodes = spark.createDataFrame([(f"r{i:03d}",) for i in range(n)], "node string")
+    labels = graph.connected_labels(edges, nodes, max_rounds=20)
+    assert {r.label for r in labels.collect()} == {"r000"}
+    assert labels.count() == n
