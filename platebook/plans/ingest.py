@@ -6,7 +6,8 @@ Layout of an ingest folder::
     <out>/staging/<run>/...                                  (work in progress)
     <out>/scratch/<run>/...                                  (materialised text)
 
-A run parses every uploaded line not yet committed, writes all four tables
+Pending files are assigned to runs once per call, in order of first arrival.
+A run parses the not-yet-committed lines of its files, writes all four tables
 into its staging folder and then renames the folder into ``committed`` in
 one step. Readers only read ``committed``, so a stopped run leaves nothing
 visible and a restart redoes exactly the missing work. Progress is the set
