@@ -24,12 +24,15 @@ DIMENSIONS = 1 << 13
 BYTES_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 256
 LETTER = re.compile(r"[^\W\d_]")
+LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
+"""Turns ASCII digits, signs and white space into spaces."""
 UNDETERMINED = "und"
 
 
 def gram_counts(text: str) -> np.ndarray:
-    """How often each hashed gram occurs in the whole text."""
-    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    """How often each hashed gram of letters and word ends occurs in the whole text."""
+    words = text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY).split()
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
     counts = np.zeros(DIMENSIONS, np.int64)
     for at in range(0, len(data) - 2, BYTES_AT_ONCE):
         part = data[at : at + BYTES_AT_ONCE + 2].astype(np.uint32)
