@@ -39,8 +39,11 @@ def money(total: Column) -> Column:
 def percent_change(current: Column, previous: Column) -> Column:
     """``(current - previous) / previous * 100`` rounded half-up to 2 places.
 
-    Computed on exact decimals; NULL when the base is NULL or zero.
+    Rounded once, on exact decimals: the hundredths of a percent are the
+    integer part of the exact quotient plus one half. NULL when the base is
+    NULL or zero.
     """
     base = F.when(previous != 0, previous)
-    ratio = F.try_divide((current - base) * F.lit(100), base)
-    return F.round(ratio, 2).cast("double")
+    change = current - base
+    hundredths = F.call_function("div", F.abs(change) * 20000 + F.abs(base), F.abs(base) * 2)
+    return F.signum(change) * F.signum(base) * hundredths / 100

@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from platebook.operators.restaurants import keyed_name_counts
 from platebook.session import checkpoint_dir
 
-MAX_ROUNDS = 100
 
-
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """node, label: the smallest node reachable through shared keys.
 
     ``edges`` has columns (node, key); ``nodes`` has (node) and may include
@@ -29,7 +27,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_R
     checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
         reached = edges.join(key_label, "key").select("node", "label")
         propagated = labels.unionByName(reached).groupBy("node").agg(F.min("label").alias("label"))
@@ -51,7 +49,6 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_R
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def restaurant_entity_groups(names: DataFrame) -> DataFrame:

@@ -1,52 +1,10 @@
-"""Join helpers that keep big joins safe under skew.
-
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join stays a shuffle join, where adaptive query
-execution splits skewed partitions (one account may hold a large share of
-all rows).
-"""
+"""Each account's newest export, and the rows that belong to it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.session import checkpoint_dir
-
-BROADCAST_ROW_LIMIT = 2_000_000
-"""Largest number of rows a join side may have to be broadcast."""
-
-
-def broadcast_if_small(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast when it is proven to hold at most ``row_limit`` rows.
-
-    The check materialises at most ``row_limit + 1`` rows of ``small`` (an
-    aggregate or a dimension table, never the fact table) in the checkpoint
-    folder and counts them, so the size bound is known, not estimated. When
-    they fit they are all of ``small``, and the broadcast reads them from the
-    checkpoint instead of computing ``small`` again; otherwise ``small`` is
-    returned as it is and joins with it stay shuffle joins.
-    """
-    checkpoint_dir(small.sparkSession)
-    head = small.limit(row_limit + 1).checkpoint(eager=True)
-    if head.count() <= row_limit:
-        return F.broadcast(head)
-    return small
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small."""
-    return big.join(broadcast_if_small(small, row_limit), on, how)
-
-
 def latest_export_per_account(
     lines: DataFrame, delivered_at: str = "exported_at"
 ) -> DataFrame:
@@ -91,4 +49,4 @@ def rows_of_latest_exports(
         if exports is None
         else latest_export_by_delivery(table, exports)
     )
-    return join_small(table, latest, ["account_id", "export_id"], "left_semi")
+    return table.join(latest, ["account_id", "export_id"], "left_semi")

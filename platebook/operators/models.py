@@ -45,26 +45,27 @@ def account_habit_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataF
     )
 
 
-def next_month_spend_forecast(lines: DataFrame, history_months: int = 12) -> DataFrame:
+def next_month_spend_forecast(lines: DataFrame) -> DataFrame:
     """account_id, export_id, forecast_year, forecast_month, months_used, recent_avg, trend_forecast.
 
-    From the account's newest export, spend per calendar month over the
-    ``history_months`` months ending with the month of its last order (months
-    without orders count as zero). recent_avg is the mean of the last three
-    of those months; trend_forecast extends a least-squares line through the
-    whole window by one month, floored at zero.
+    From the account's newest export, spend per calendar month from the month
+    of its first order to that of its last (months without orders between them
+    count as zero). recent_avg is the mean of the last three of those months,
+    or of all if there are fewer; trend_forecast extends a least-squares line
+    through all of them by one month, floored at zero. With a single month the
+    trend is that month's spend.
     """
     latest = rows_of_latest_exports(lines)
     ledger = order_ledger(latest, ["account_id"]).where(F.col("year").isNotNull())
     monthly = ledger.groupBy("account_id", "export_id", "year", "month").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).alias("spend")
     ).withColumn("m", F.col("year") * 12 + F.col("month") - 1)
-    last = monthly.groupBy("account_id", "export_id").agg(F.max("m").alias("last_m"))
+    last = monthly.groupBy("account_id", "export_id").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
     grid = last.select(
         "account_id",
         "export_id",
         "last_m",
-        F.explode(F.sequence(F.col("last_m") - (history_months - 1), F.col("last_m"))).alias("m"),
+        F.explode(F.sequence("first_m", "last_m")).alias("m"),
     )
     filled = grid.join(monthly.select("account_id", "m", "spend"), ["account_id", "m"], "left").withColumn(
         "spend", F.coalesce("spend", F.lit(0)).cast("double")
@@ -78,7 +79,7 @@ def next_month_spend_forecast(lines: DataFrame, history_months: int = 12) -> Dat
         F.avg("spend").alias("ms"),
         F.count(F.lit(1)).alias("months_used"),
     )
-    slope = F.col("cov") / F.col("var")
+    slope = F.coalesce(F.try_divide("cov", "var"), F.lit(0.0))
     trend = F.greatest(F.col("ms") + slope * (F.lit(1.0) - F.col("mt")), F.lit(0.0))
     nxt = F.col("last_m") + 1
     return fit.select(

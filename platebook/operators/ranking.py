@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.operators.joins import join_small
 
 
 def top_n_per_group(
@@ -58,7 +57,7 @@ def positions_within(
         Window.unboundedPreceding, -1
     )
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = join_small(indexed, slices.drop("_n"), [group_col, "_pid"])
+    numbered = indexed.join(slices.drop("_n"), [group_col, "_pid"])
     return numbered.withColumn(
         position_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
     ).drop("_pid", "_local", "_first", "_offset")
@@ -91,7 +90,7 @@ def running_totals(
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_pid", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        join_small(local, offsets, "_pid")
+        local.join(offsets, "_pid")
         .withColumn(total_col, F.col("_offset") + F.col("_within"))
         .drop("_pid", "_local", "_within", "_offset")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from platebook.functions.money import amount, money
 from platebook.functions.names import clean_name_struct, is_usable_name
-from platebook.operators.joins import join_small
 from platebook.operators.ranking import top_n_per_group
 
 
@@ -152,7 +151,7 @@ def popular_restaurants_by_city(names: DataFrame, exports: DataFrame, n: int = 2
     per_export = names.groupBy("export_id", "account_id", "restaurant_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    with_city = join_small(per_export, home_city(exports), "export_id", "left")
+    with_city = per_export.join(home_city(exports), "export_id", "left")
     keyed = _keyed_with_city(with_city)
     per_name = keyed.groupBy("city", "name_key").agg(
         F.count_distinct("account_id").alias("accounts"), F.sum("rows").alias("rows")

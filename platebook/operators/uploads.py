@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.functions.delimited import BYTE_ORDER_MARK
-from platebook.operators.joins import broadcast_if_small, join_small
 from platebook.sources.uploads import (
     NAMES_FILE,
     ORDER_FILE,
@@ -114,7 +113,7 @@ def delimited_scan(spark: SparkSession, upload_lines: DataFrame, folder: str) ->
     """file_id, line_no, column_name, data_type, value for users' own ';' files."""
     cells = _user_cells(spark, upload_lines, folder)
     types = _column_types(cells)
-    return join_small(cells, types, ["file_id", "position"]).select(
+    return cells.join(types, ["file_id", "position"]).select(
         "file_id", "line_no", "column_name", "data_type", "value"
     )
 
@@ -174,8 +173,7 @@ def upload_file_catalog(upload_lines: DataFrame, exports: DataFrame) -> DataFram
     has_bom = F.coalesce(F.col("line0").startswith(BYTE_ORDER_MARK), F.lit(False))
     crlf = F.coalesce(F.col("line0").endswith("\r"), F.lit(False))
     header = F.regexp_replace(F.regexp_replace("line0", "^" + BYTE_ORDER_MARK, ""), "\r\\z", "")
-    with_export = join_small(
-        per_file, exports.select("export_id", "account_id", "delivered_at"), "export_id", "left"
+    with_export = per_file.join(exports.select("export_id", "account_id", "delivered_at"), "export_id", "left"
     )
     late = F.coalesce(
         F.col("first_received_at") > F.col("delivered_at") + F.expr("INTERVAL 7 DAYS"), F.lit(False)
@@ -236,10 +234,8 @@ def shaped_rows(parsed: DataFrame, file_name: str, columns: list[str]) -> DataFr
 
 
 def export_meta(exports: DataFrame) -> DataFrame:
-    """export_id, account_id, exported_at of every export, broadcast when proven small."""
-    return broadcast_if_small(
-        exports.select("export_id", "account_id", F.col("delivered_at").alias("exported_at"))
-    )
+    """export_id, account_id, exported_at of every export."""
+    return exports.select("export_id", "account_id", F.col("delivered_at").alias("exported_at"))
 
 
 def ingest_rows(parsed: DataFrame, exports: DataFrame, file_name: str, meta: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from platebook.functions.export_time import wall_clock
 from platebook.functions.tokens import is_cloud_word, item_tokens
-from platebook.operators.joins import join_small
 from platebook.operators.ranking import top_n_per_group
 
 DEFAULT_LANGUAGE = "fr"
@@ -38,7 +37,7 @@ def remove_stop_words(lines: DataFrame, stop_words: DataFrame, lang: str = DEFAU
     """item_name, filtered_tokens, filtered_count: tokens without stop words, order and repeats kept."""
     names = lines.where(F.col("item_name").isNotNull()).select("item_name").distinct()
     exploded = names.select("item_name", F.posexplode(item_tokens("item_name")).alias("pos", "token"))
-    kept = join_small(exploded, language_stop_words(stop_words, lang), "token", "left_anti")
+    kept = exploded.join(language_stop_words(stop_words, lang), "token", "left_anti")
     regrouped = kept.groupBy("item_name").agg(
         F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("pairs")
     )
@@ -71,9 +70,9 @@ def kept_token_counts(
         exploded = exploded.where(is_cloud_word("token"))
     if lang is None:
         stops = stop_words.select("lang", F.col("word").alias("token")).distinct()
-        kept = join_small(exploded, stops, ["lang", "token"], "left_anti")
+        kept = exploded.join(stops, ["lang", "token"], "left_anti")
     else:
-        kept = join_small(exploded, language_stop_words(stop_words, lang), "token", "left_anti")
+        kept = exploded.join(language_stop_words(stop_words, lang), "token", "left_anti")
     return kept.groupBy(*keys, "token").agg(F.sum("lines").alias("occurrences"))
 
 
@@ -128,7 +127,7 @@ def token_pairs(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     exploded = names.select("item_name", F.explode(item_tokens("item_name")).alias("token")).where(
         is_cloud_word("token")
     )
-    kept = join_small(exploded, language_stop_words(stop_words), "token", "left_anti")
+    kept = exploded.join(language_stop_words(stop_words), "token", "left_anti")
     sets = kept.groupBy("item_name").agg(F.array_sort(F.collect_set("token")).alias("words")).where(
         F.size("words") >= 2
     )
@@ -163,7 +162,7 @@ def distinctive_terms(lines: DataFrame, stop_words: DataFrame, n: int = 10) -> D
     cloud = favorite_products_cloud(lines, stop_words)
     exports = lines.select("export_id").distinct().count()
     doc_freq = cloud.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    scored = join_small(cloud, doc_freq, "token").withColumn(
+    scored = cloud.join(doc_freq, "token").withColumn(
         "score", F.col("occurrences") * F.log(F.lit(float(exports)) / F.col("df"))
     )
     top = top_n_per_group(scored, ["export_id"], [F.desc("score"), F.asc("token")], n)
@@ -174,7 +173,7 @@ def export_language(exports: DataFrame, stop_words: DataFrame) -> DataFrame:
     """export_id, lang: the locale's language when it has stop words, else French."""
     langs = stop_words.select("lang").distinct()
     wanted = exports.select("export_id", F.lower(F.substring("locale", 1, 2)).alias("lang"))
-    known = join_small(wanted, langs.withColumn("known", F.lit(True)), "lang", "left")
+    known = wanted.join(langs.withColumn("known", F.lit(True)), "lang", "left")
     return known.select(
         "export_id",
         F.when(F.col("known"), F.col("lang")).otherwise(F.lit(DEFAULT_LANGUAGE)).alias("lang"),
@@ -184,7 +183,7 @@ def export_language(exports: DataFrame, stop_words: DataFrame) -> DataFrame:
 def vocabulary_by_locale(lines: DataFrame, stop_words: DataFrame, exports: DataFrame) -> DataFrame:
     """export_id, lang, token, occurrences: cloud words with the export's own stop words."""
     langs = export_language(exports, stop_words)
-    with_lang = join_small(lines.select("export_id", "item_name"), langs, "export_id", "left").withColumn(
+    with_lang = lines.select("export_id", "item_name").join(langs, "export_id", "left").withColumn(
         "lang", F.coalesce("lang", F.lit(DEFAULT_LANGUAGE))
     )
     counts = kept_token_counts(with_lang, stop_words, ["export_id", "lang"], lang=None, cloud_only=True)

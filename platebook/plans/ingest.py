@@ -24,7 +24,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platebook.operators.joins import join_small
 from platebook.operators.ranking import running_totals
 from platebook.operators.uploads import export_meta, ingest_rows, rejected_with_text
 from platebook.sources.uploads import NAMES_FILE, ORDER_FILE, TRIPS_FILE, distinct_lines, parsed_files
@@ -139,9 +138,9 @@ def ingest_uploads(
         # All lines of this run's files, each flagged when no committed run has
         # taken it yet. Headers of files seen before are kept so late lines
         # still parse. One checkpoint holds the run's input for every step below.
-        run_lines = join_small(lines, pending_files, "file_id", "left_semi")
+        run_lines = lines.join(pending_files, "file_id", "left_semi")
         if done is not None:
-            run_done = join_small(done, pending_files, "file_id", "left_semi").withColumn("_done", F.lit(True))
+            run_done = done.join(pending_files, "file_id", "left_semi").withColumn("_done", F.lit(True))
             run_lines = run_lines.join(run_done, keys, "left")
         else:
             run_lines = run_lines.withColumn("_done", F.lit(None).cast("boolean"))
@@ -151,7 +150,9 @@ def ingest_uploads(
             .drop("_done")
             .checkpoint(eager=True)
         )
-        taken = subset.where("_taken").select(*keys)
+        # Lines whose header has not arrived cannot be parsed yet; they stay untaken for a later run.
+        headed = subset.where(F.col("line_no") == 0).select("file_id").distinct()
+        taken = subset.where("_taken").join(headed, "file_id", "left_semi").select(*keys)
         subset = subset.drop("_taken")
         parsed = parsed_files(spark, subset, os.path.join(out_dir, "scratch", run)).checkpoint(eager=True)
         for table, file_name in TABLES.items():

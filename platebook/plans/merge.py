@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from platebook.operators import habits, restaurants, spending
 from platebook.operators.delivery import delivery_by_distance, delivery_time_chart
-from platebook.operators.joins import join_small
 from platebook.operators.vocabulary import favorite_products_cloud
 from platebook.plans.ingest import path_exists
 from platebook.session import checkpoint_dir
@@ -52,8 +51,8 @@ def replace_keys(
     if path_exists(spark, table_dir):
         current = spark.read.parquet(table_dir)
         touched = keys.select("_bucket").distinct()
-        kept = join_small(current, touched, "_bucket", "left_semi")
-        kept = join_small(kept, keys.select(key), key, "left_anti")
+        kept = current.join(touched, "_bucket", "left_semi")
+        kept = kept.join(keys.select(key), key, "left_anti")
         # The rows read from the folder must not depend on it while it is overwritten.
         fresh = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
     (
@@ -81,7 +80,7 @@ def latest_export_rows(
     if curated is not None:
         # Incoming rows of an export replace that export's curated rows whole.
         delivered = incoming.select("export_id").distinct()
-        rest = join_small(curated.select(*incoming.columns), delivered, "export_id", "left_anti")
+        rest = curated.select(*incoming.columns).join(delivered, "export_id", "left_anti")
         combined = incoming.unionByName(rest)
     present = combined.select("account_id", "export_id").distinct()
     dated = present.join(exports.select("export_id", "delivered_at"), "export_id", "left")
@@ -89,8 +88,8 @@ def latest_export_rows(
         F.max(F.struct("delivered_at", "export_id"))["export_id"].alias("export_id")
     )
     touched = incoming.select("account_id").distinct()
-    latest = join_small(latest, touched, "account_id", "left_semi")
-    rows = join_small(combined, latest, ["account_id", "export_id"], "left_semi")
+    latest = latest.join(touched, "account_id", "left_semi")
+    rows = combined.join(latest, ["account_id", "export_id"], "left_semi")
     return rows, touched
 
 
@@ -113,7 +112,7 @@ def export_fingerprints(lines: DataFrame, names: DataFrame, trips: DataFrame) ->
     """export_id, fingerprint: an order-independent hash of all of an export's rows."""
 
     def per_export(df: DataFrame, tag: str) -> DataFrame:
-        h = F.xxhash64(F.lit(tag), *[F.col(c) for c in df.columns])
+        h = F.xxhash64(F.lit(tag), *[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
         return df.groupBy("export_id").agg(
             F.sum(h.cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n")
         )
@@ -160,7 +159,7 @@ def refresh_dashboards(
     ids = changed.select("export_id")
 
     def only(df: DataFrame) -> DataFrame:
-        return join_small(df, ids, "export_id", "left_semi")
+        return df.join(ids, "export_id", "left_semi")
 
     sel_lines, sel_names, sel_trips = only(lines), only(names), only(trips)
     charts = {

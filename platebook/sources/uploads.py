@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platebook.functions.delimited import BYTE_ORDER_MARK, field_count, unclosed_quote
-from platebook.operators.joins import join_small
 
 ORDER_FILE = "eats_order_details.csv"
 NAMES_FILE = "eats_restaurant_names.csv"
@@ -155,7 +154,7 @@ def parsed_files(
     file_meta = lines.where(F.col("line_no") == 0).select("file_id", "export_id", "file_name")
     headers = header_rows.join(file_meta, "file_id")
     data = read.where(F.col("line_no") > 0)
-    joined = join_small(data, headers, "file_id")
+    joined = data.join(headers, "file_id")
     reason = F.when(F.col("unclosed"), F.lit("unclosed_quote")).when(
         F.col("n_fields") != F.col("n_header"), F.lit("field_count")
     )
@@ -165,7 +164,7 @@ def parsed_files(
 def stored_lines(upload_lines: DataFrame, keys: DataFrame) -> DataFrame:
     """file_id, line_no, line exactly as stored, for the given (file_id, line_no) keys."""
     lines = distinct_lines(upload_lines).select("file_id", "line_no", "line")
-    return join_small(lines, keys.select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
+    return lines.join(keys.select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
 
 
 def header_fields(upload_lines: DataFrame) -> DataFrame:

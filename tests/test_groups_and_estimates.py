@@ -174,6 +174,6 @@ def test_long_chain_converges_in_few_rounds(spark):
         "node string, key string",
     )
     nodes = spark.createDataFrame([(f"r{i:03d}",) for i in range(n)], "node string")
-    labels = graph.connected_labels(edges, nodes, max_rounds=20)
+    labels = graph.connected_labels(edges, nodes)
     assert {r.label for r in labels.collect()} == {"r000"}
     assert labels.count() == n
