@@ -26,6 +26,9 @@ BANDS = 36
 ROWS = 7
 """36 bands of 7 registers miss a pair of similarity 0.8 once in 4,800 times."""
 
+MARGIN = 0.2
+"""Eight standard deviations of the estimate at a similarity of 0.8."""
+
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,15 +79,24 @@ def registers(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * ROW
     return owner
 
 
-def band_keys(text: str) -> np.ndarray:
-    """One key for each band; texts with an equal key are candidates. None without a word."""
+def signature(text: str) -> tuple[np.ndarray, bytes]:
+    """One key for each band, and two bytes of each register; empty without a word.
+
+    Texts with an equal key are candidates.
+    """
     elements, counts = word_windows(text)
     if len(elements) == 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), b""
+    owner = registers(elements, 1 + np.log(counts))
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in registers(elements, 1 + np.log(counts)).reshape(BANDS, ROWS).T:
+    for column in owner.reshape(BANDS, ROWS).T:
         keys = mixed(keys + STEP) + column
-    return mixed(keys).view(np.int64)
+    return mixed(keys).view(np.int64), owner.astype("<u2").tobytes()
+
+
+def estimate(a: bytes, b: bytes) -> float:
+    """Estimated similarity: the share of registers that agree."""
+    return float(np.mean(np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")))
 
 
 def similarity(a: str, b: str) -> float:
@@ -94,15 +106,23 @@ def similarity(a: str, b: str) -> float:
     return both / max(1, len(own) + len(other) - both)
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The (a, b) of ``pairs`` whose texts are similar enough."""
-    compared = F.pandas_udf(lambda x, y: pd.Series(map(similarity, x, y), dtype=float), "double")
-    return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(compared("text_a", "text_b") >= threshold)
-        .select("a", "b")
-    )
+def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The (a, b) of ``pairs`` whose texts are similar enough.
+
+    Texts are only read for pairs whose estimate comes within MARGIN of the threshold.
+    """
+
+    def above(measure, column: str, least: float, table: DataFrame, some: DataFrame) -> DataFrame:
+        measured = F.pandas_udf(lambda x, y: pd.Series(map(measure, x, y), dtype=float), "double")
+        return (
+            some.join(table.select(F.col("node").alias("a"), F.col(column).alias("of_a")), "a")
+            .join(table.select(F.col("node").alias("b"), F.col(column).alias("of_b")), "b")
+            .where(measured("of_a", "of_b") >= least)
+            .select("a", "b")
+        )
+
+    near = above(estimate, "registers", threshold - MARGIN, signatures, pairs)
+    return above(similarity, "text", threshold, texts, near)
 
 
 def groups_of_links(links: DataFrame) -> DataFrame:
@@ -122,10 +142,12 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "bands": [band_keys(text) for text in batch["text"]]})
+            bands, owners = zip(*map(signature, batch["text"]), strict=True) if len(batch) else ((), ())
+            yield pd.DataFrame({"node": batch["node"], "bands": bands, "registers": owners})
 
-    signed = texts.mapInPandas(sign, "node long, bands array<long>").dropDuplicates(["node"])
-    members = tables.saved(signed, "signatures").select("node", F.explode("bands").alias("band"))
+    signed = texts.mapInPandas(sign, "node long, bands array<long>, registers binary").dropDuplicates(["node"])
+    signatures = tables.saved(signed, "signatures")
+    members = signatures.select("node", F.explode("bands").alias("band"))
     leaders = (
         members.groupBy("band")
         .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
@@ -140,7 +162,7 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
         "compared-texts",
     )
     star = shared.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    links = tables.saved(similar_pairs(star.distinct(), compared, threshold), "links")
+    links = tables.saved(similar_pairs(star.distinct(), signatures, compared, threshold), "links")
     labels = groups_of_links(links)
 
     placed = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
@@ -154,7 +176,7 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    more = tables.saved(similar_pairs(apart.join(star, ["a", "b"], "left_anti"), compared, threshold), "more-links")
+    more = tables.saved(similar_pairs(apart, signatures, compared, threshold), "more-links")
     return labels if more.isEmpty() else groups_of_links(links.union(more))
 
 
