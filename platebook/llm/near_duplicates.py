@@ -94,9 +94,10 @@ def signature(text: str) -> tuple[np.ndarray, bytes]:
     return mixed(keys).view(np.int64), owner.astype("<u2").tobytes()
 
 
-def estimate(a: bytes, b: bytes) -> float:
-    """Estimated similarity: the share of registers that agree."""
-    return float(np.mean(np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")))
+def estimates(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Estimated similarities of pairs of texts: the shares of registers that agree."""
+    own, other = (np.frombuffer(b"".join(x), "<u2").reshape(len(x), BANDS * ROWS) for x in (a, b))
+    return pd.Series((own == other).mean(axis=1))
 
 
 def similarity(a: str, b: str) -> float:
@@ -106,6 +107,10 @@ def similarity(a: str, b: str) -> float:
     return both / max(1, len(own) + len(other) - both)
 
 
+def similarities(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(map(similarity, a, b), dtype=float)
+
+
 def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The (a, b) of ``pairs`` whose texts are similar enough.
 
@@ -113,7 +118,7 @@ def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, thr
     """
 
     def above(measure, column: str, least: float, table: DataFrame, some: DataFrame) -> DataFrame:
-        measured = F.pandas_udf(lambda x, y: pd.Series(map(measure, x, y), dtype=float), "double")
+        measured = F.pandas_udf(measure, "double")
         return (
             some.join(table.select(F.col("node").alias("a"), F.col(column).alias("of_a")), "a")
             .join(table.select(F.col("node").alias("b"), F.col(column).alias("of_b")), "b")
@@ -121,8 +126,8 @@ def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, thr
             .select("a", "b")
         )
 
-    near = above(estimate, "registers", threshold - MARGIN, signatures, pairs)
-    return above(similarity, "text", threshold, texts, near)
+    near = above(estimates, "registers", threshold - MARGIN, signatures, pairs)
+    return above(similarities, "text", threshold, texts, near)
 
 
 def groups_of_links(links: DataFrame) -> DataFrame:
