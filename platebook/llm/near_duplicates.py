@@ -100,34 +100,27 @@ def estimates(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((own == other).mean(axis=1))
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the two sets of word windows."""
-    own, other = word_windows(a)[0], word_windows(b)[0]
-    both = len(np.intersect1d(own, other, assume_unique=True))
-    return both / max(1, len(own) + len(other) - both)
+def window_lists(texts: pd.Series) -> pd.Series:
+    """The distinct word windows of each text."""
+    return texts.map(lambda text: word_windows(text)[0].view(np.int64))
 
 
-def similarities(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(map(similarity, a, b), dtype=float)
+def similar_pairs(pairs: DataFrame, signatures: DataFrame, windows: DataFrame, threshold: float) -> DataFrame:
+    """The (a, b) of ``pairs`` whose sets of windows have a Jaccard similarity of the threshold or more.
 
-
-def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The (a, b) of ``pairs`` whose texts are similar enough.
-
-    Texts are only read for pairs whose estimate comes within MARGIN of the threshold.
+    The sets are only read for pairs whose estimate comes within MARGIN of the threshold.
     """
 
-    def above(measure, column: str, least: float, table: DataFrame, some: DataFrame) -> DataFrame:
-        measured = F.pandas_udf(measure, "double")
-        return (
-            some.join(table.select(F.col("node").alias("a"), F.col(column).alias("of_a")), "a")
-            .join(table.select(F.col("node").alias("b"), F.col(column).alias("of_b")), "b")
-            .where(measured("of_a", "of_b") >= least)
-            .select("a", "b")
+    def with_both(some: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        return some.join(table.select(F.col("node").alias("a"), F.col(column).alias("of_a")), "a").join(
+            table.select(F.col("node").alias("b"), F.col(column).alias("of_b")), "b"
         )
 
-    near = above(estimates, "registers", threshold - MARGIN, signatures, pairs)
-    return above(similarities, "text", threshold, texts, near)
+    estimate = F.pandas_udf(estimates, "double")
+    near = with_both(pairs, signatures, "registers").where(estimate("of_a", "of_b") >= threshold - MARGIN)
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    all_windows = F.size("of_a") + F.size("of_b") - common
+    return with_both(near.select("a", "b"), windows, "windows").where(common >= threshold * all_windows).select("a", "b")
 
 
 def groups_of_links(links: DataFrame) -> DataFrame:
@@ -136,13 +129,68 @@ def groups_of_links(links: DataFrame) -> DataFrame:
     return connected_labels(ends, ends.select("node"))
 
 
+def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
+    """node, key: windows of (node, label, windows), one of which is shared by any similar text of another label.
+
+    Of a text of n windows, a similar one has at least threshold * n. So it has
+    one of any n - threshold * n + 1 of them, and the rarest are taken. Texts
+    that only have a common passage between them share none of these.
+    """
+    windows = texts.select("node", "label", F.size("windows").alias("size"), F.explode("windows").alias("window"))
+    crossing = (
+        windows.groupBy("window")
+        .agg(F.count(F.lit(1)).alias("texts"), F.min("label").alias("first"), F.max("label").alias("last"))
+        .where(F.col("first") != F.col("last"))
+        .select("window", "texts")
+    )
+    # Windows within one group are the rarest of all and pair nothing, so only the others are listed.
+    needed = F.ceil(threshold * F.col("size") - 1e-6)
+    return (
+        windows.join(crossing, "window")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "window"))).alias("known"))
+        .where(F.size("known") >= needed)
+        .select("node", F.explode(F.slice("known", F.lit(1), (F.size("known") - needed + 1).cast("int"))))
+        .select("node", F.col("col.window").alias("key"))
+    )
+
+
+def with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``nodes`` with the label of their group; a node outside all groups is its own."""
+    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """a, b: each node of (node, key, label) with the smallest node of its key, if their labels differ."""
+    leaders = members.groupBy("key").agg(F.min(F.struct("node", "label")).alias("leader"))
+    return (
+        members.join(leaders, "key")
+        .where(F.col("label") != F.col("leader.label"))
+        .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+        .distinct()
+    )
+
+
+def pairs_across_groups(members: DataFrame) -> DataFrame:
+    """a, b: the nodes of (node, key, label) that have a key in common, but not their label."""
+    return (
+        members.select("key", F.col("node").alias("a"), F.col("label").alias("label_a"))
+        .join(members.select("key", F.col("node").alias("b"), F.col("label").alias("label_b")), "key")
+        .where(F.col("label_a") < F.col("label_b"))
+        .select("a", "b")
+        .distinct()
+    )
+
+
 def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
     """node, label: similar texts share a label; texts without a similar one are missing.
 
     ``texts`` has (node, text), with one node for each distinct text. In each
-    band all texts are first compared with one leader. Groups that still meet
-    in a band are then compared text by text, so no link is lost, while the
-    members of a group are never compared with each other.
+    band all texts are first compared with one leader. Texts of groups that
+    still meet in a band are then compared if they have a rare window in
+    common: first with one leader for each window, then all that are still
+    apart. So no link is lost, while the members of a group are never compared
+    with each other.
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,26 +211,25 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
     compared = tables.saved(
         texts.join(shared.select("node").distinct(), "node", "left_semi")
         .groupBy("node")
-        .agg(F.any_value("text").alias("text")),
-        "compared-texts",
+        .agg(F.any_value("text").alias("text"))
+        .select("node", F.pandas_udf(window_lists, "array<long>")("text").alias("windows")),
+        "compared-windows",
     )
-    star = shared.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    links = tables.saved(similar_pairs(star.distinct(), signatures, compared, threshold), "links")
+    star = pairs_with_leaders(shared.select("node", F.col("band").alias("key"), F.col("node").alias("label")))
+    links = tables.saved(similar_pairs(star, signatures, compared, threshold), "links")
     labels = groups_of_links(links)
 
-    placed = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    meeting = placed.select("band", "label").distinct()
-    apart = (
-        meeting.withColumnRenamed("label", "label_a")
-        .join(meeting.withColumnRenamed("label", "label_b"), "band")
-        .where(F.col("label_a") < F.col("label_b"))
-        .join(placed.select("band", F.col("label").alias("label_a"), F.col("node").alias("a")), ["band", "label_a"])
-        .join(placed.select("band", F.col("label").alias("label_b"), F.col("node").alias("b")), ["band", "label_b"])
-        .select("a", "b")
-        .distinct()
-    )
-    more = tables.saved(similar_pairs(apart, signatures, compared, threshold), "more-links")
-    return labels if more.isEmpty() else groups_of_links(links.union(more))
+    placed = with_labels(shared.select("band", "node"), labels)
+    meeting = placed.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last"))
+    meeting = placed.join(meeting.where(F.col("first") != F.col("last")), "band").select("node", "label").distinct()
+    rare = tables.saved(rare_windows(compared.join(meeting, "node"), threshold), "rare-windows")
+    for pairs_of in (pairs_with_leaders, pairs_across_groups):
+        pairs = pairs_of(with_labels(rare, labels))
+        more = tables.saved(similar_pairs(pairs, signatures, compared, threshold), "more-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = groups_of_links(links)
+    return labels
 
 
 def grouped(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:

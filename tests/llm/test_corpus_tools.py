@@ -159,6 +159,25 @@ def test_near_duplicates_are_the_components_of_similar_pairs(make_docs, odd_rows
     assert left.columns == docs.columns and left.count() == len({(r.class_id, r.label) for r in found})
 
 
+def test_texts_around_a_common_passage_are_grouped_as_by_brute_force(make_docs, words_of):
+    passage, rng, texts = words_of(90, 150), np.random.default_rng(5), []
+    for i in range(60):
+        words = f"{passage} {words_of(1000 + i % 20, 60)}".split()
+        for place in rng.integers(150, 210, i // 20 * 3):
+            words[place] = f"edit{i}"
+        texts.append(" ".join(words))
+    sets = [set(zip(*(text.split()[j:] for j in range(5)), strict=False)) for text in texts]
+    classes = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    found = near_duplicates.grouped(make_docs([(i, text, None, None) for i, text in enumerate(texts)])).collect()
+    assert {r.row.doc_id: r.class_id for r in found} == dict(enumerate(classes))
+    assert 1 < len(set(classes)) < 60
+
+
 def test_registers_agree_as_often_as_the_sets_are_similar():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(201, 1201, dtype=np.uint64)
     same = [near_duplicates.registers(near_duplicates.mixed(x), np.ones(1000), 4096) for x in (a, b)]
