@@ -2,7 +2,7 @@
 
 The SQL reads the export tables registered as views under their table names
 (``eats_order_details``, ``eats_restaurant_names``, ``trips_data``,
-``data_exports``, ``stop_words``). It is a second, independent statement of
+``data_exports``, ``stop_words``, ``exchange_rates``). It is a second, independent statement of
 each result, used to test the Spark jobs.
 """
 

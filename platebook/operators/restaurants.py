@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platebook.functions.export_time import wall_clock
 from platebook.functions.money import amount, money
 from platebook.functions.names import clean_name_struct, is_usable_name
-from platebook.operators.ranking import top_n_per_group
+from platebook.operators.ranking import positions_within, top_n_per_group
 
 
 def restaurant_counts(names: DataFrame) -> DataFrame:
@@ -24,7 +25,11 @@ def favorite_restaurants_chart(names: DataFrame, n: int = 20) -> DataFrame:
 
     Ties are broken by name in code-point order.
     """
-    counts = restaurant_counts(names)
+    return favorites_of_counts(restaurant_counts(names), n)
+
+
+def favorites_of_counts(counts: DataFrame, n: int = 20) -> DataFrame:
+    """The favourites chart from rows of :func:`restaurant_counts`."""
     top = top_n_per_group(
         counts, ["export_id"], [F.desc("order_count"), F.asc("restaurant_name")], n
     )
@@ -173,3 +178,23 @@ def _keyed_with_city(with_city: DataFrame) -> DataFrame:
     )
     keyed = counts.withColumn("name_key", clean_name_struct("restaurant_name")["name_key"])
     return keyed.where(F.col("name_key").isNotNull())
+
+
+def restaurant_loyalty_streaks(lines: DataFrame) -> DataFrame:
+    """export_id, restaurant_id, longest_streak: most orders in a row at the same restaurant.
+
+    Within one streak, an order's position among all orders of the export and
+    among those at its restaurant grow alike, so their difference names the
+    streak. Positions are counted in slices; no task holds a whole export.
+    """
+    orders = (
+        lines.groupBy("export_id", "order_id")
+        .agg(F.min(wall_clock("order_time")).alias("t"), F.min("restaurant_id").alias("restaurant_id"))
+        .where(F.col("t").isNotNull())
+        .withColumn("place", F.struct("export_id", "restaurant_id"))
+    )
+    in_order = [F.col("t"), F.col("order_id")]
+    placed = positions_within(orders, "export_id", in_order, "of_all")
+    placed = positions_within(placed, "place", in_order, "of_restaurant")
+    streaks = placed.groupBy("export_id", "restaurant_id", F.col("of_all") - F.col("of_restaurant")).count()
+    return streaks.groupBy("export_id", "restaurant_id").agg(F.max("count").alias("longest_streak"))

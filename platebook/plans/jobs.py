@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platebook.operators import (
     approx,
+    breakdowns,
     delivery,
     graph,
     habits,
@@ -79,6 +80,27 @@ def same_month_last_year_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.same_month_last_year_delta(T.order_lines(spark, data_dir))
 
 
+def spend_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.spend_by_currency(T.order_lines(spark, data_dir))
+
+
+def monthly_spend_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.monthly_spend_in_euros(T.order_lines(spark, data_dir), T.exchange_rates(spark, data_dir))
+
+
+def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.order_status_breakdown(T.order_lines(spark, data_dir))
+
+
+def trip_fare_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.trip_fare_by_city(T.trips(spark, data_dir), T.exports(spark, data_dir))
+
+
+def restaurant_loyalty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs Spark jobs when called, to number the orders."""
+    return restaurants.restaurant_loyalty_streaks(T.order_lines(spark, data_dir))
+
+
 # Habits -------------------------------------------------------------------
 
 def order_frequency_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +442,12 @@ def streaming_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_charts.run_delivery_stats(spark, trips, out, ck)
 
 
+def streaming_favorite_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-favorites")
+    names = stream_charts_log.table_stream(spark, data_dir, f"{T.RESTAURANT_NAMES}.parquet")
+    return stream_charts.run_favorite_restaurants(spark, names, out, ck)
+
+
 def streaming_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream-ingest")
     uploads_stream = stream_charts_log.table_stream(spark, data_dir, f"{T.UPLOAD_LINES}.parquet")

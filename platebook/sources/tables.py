@@ -16,6 +16,7 @@ TRIPS = "trips_data"
 EXPORTS = "data_exports"
 UPLOAD_LINES = "upload_lines"
 STOP_WORDS = "stop_words"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,3 +49,8 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STOP_WORDS)
+
+
+def exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """currency, day, rate: euros for one unit of the currency."""
+    return read_table(spark, data_dir, EXCHANGE_RATES)

@@ -16,6 +16,7 @@ TABLES = [
     "data_exports",
     "upload_lines",
     "stop_words",
+    "exchange_rates",
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platebook.functions.money import percent_change
 from platebook.operators.models import next_month_spend_forecast
+from platebook.operators.spending import period_at
 from tables import ORDER_SCHEMA, order_rows
 
 
@@ -33,3 +34,10 @@ def test_forecast_of_a_single_order_is_that_order(spark):
     found = next_month_spend_forecast(spark.createDataFrame(rows, ORDER_SCHEMA)).first()
     assert (found.months_used, found.recent_avg, found.trend_forecast) == (1, 60, 60)
     assert (found.forecast_year, found.forecast_month) == (2021, 4)
+
+
+def test_period_at_counts_years_from_the_newest(spark):
+    orders = [("r", f"o{y}", f"{y}-03-10 18:00:00 +0000 UTC", "Pizza", f"{y}.50") for y in (2015, 2018, 2021)]
+    lines = spark.createDataFrame(order_rows(1, orders), ORDER_SCHEMA)
+    assert [tuple(r) for r in period_at(lines, 1, grain="year").collect()] == [(1, 2018, Decimal("2018.50"))]
+    assert period_at(lines, 3, grain="year").isEmpty()

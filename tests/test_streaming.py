@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from datadirs import data_dir
-from platebook.operators import delivery, habits, spending
+from platebook.operators import delivery, habits, restaurants, spending
 from platebook.plans import ingest
 from platebook.sources import tables as T
 from platebook.streaming import changelog, charts
@@ -73,6 +73,13 @@ def test_delivery_stats_stream_equals_batch(spark, scratch):
     assert same(got.select(*cols, *rounded), want.select(*cols, *rounded))
 
 
+def test_favorite_restaurants_stream_equals_batch(spark, scratch):
+    names = T.restaurant_names(spark, data_dir("sf0.01"))
+    src = split_by(names, "restaurant_id", 4, os.path.join(scratch, "src"))
+    got = charts.run_favorite_restaurants(spark, stream_of(spark, src, names.schema), f"{scratch}/f", f"{scratch}/f_ck")
+    assert same(got, restaurants.favorite_restaurants_chart(names))
+
+
 def test_streaming_ingest_equals_batch_ingest(spark, scratch):
     folder = data_dir("sf0.01")
     lines, exports = T.upload_lines(spark, folder), T.exports(spark, folder)
