@@ -130,11 +130,13 @@ def groups_of_links(links: DataFrame) -> DataFrame:
 
 
 def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
-    """node, key: windows of (node, label, windows), one of which is shared by any similar text of another label.
+    """node, label, key: windows of (node, label, windows), one of which any similar text of another label shares.
 
     Of a text of n windows, a similar one has at least threshold * n. So it has
     one of any n - threshold * n + 1 of them, and the rarest are taken. Texts
-    that only have a common passage between them share none of these.
+    that only have a common passage between them share none of these. Also
+    returned are how many windows of the text are ``known`` to other labels,
+    and how many are its ``own``.
     """
     windows = texts.select("node", "label", F.size("windows").alias("size"), F.explode("windows").alias("window"))
     crossing = (
@@ -147,39 +149,34 @@ def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
     needed = F.ceil(threshold * F.col("size") - 1e-6)
     return (
         windows.join(crossing, "window")
-        .groupBy("node", "size")
+        .groupBy("node", "label", "size")
         .agg(F.sort_array(F.collect_list(F.struct("texts", "window"))).alias("known"))
         .where(F.size("known") >= needed)
-        .select("node", F.explode(F.slice("known", F.lit(1), (F.size("known") - needed + 1).cast("int"))))
-        .select("node", F.col("col.window").alias("key"))
+        .select(
+            "node",
+            "label",
+            F.size("known").alias("known"),
+            (F.col("size") - F.size("known")).alias("own"),
+            F.explode(F.slice("known.window", F.lit(1), (F.size("known") - needed + 1).cast("int"))).alias("key"),
+        )
     )
 
 
-def with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """``nodes`` with the label of their group; a node outside all groups is its own."""
-    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
+def pairs_across_groups(rare: DataFrame, threshold: float) -> DataFrame:
+    """a, b: texts of different labels that share a rare window and may be similar enough.
 
-def pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """a, b: each node of (node, key, label) with the smallest node of its key, if their labels differ."""
-    leaders = members.groupBy("key").agg(F.min(F.struct("node", "label")).alias("leader"))
-    return (
-        members.join(leaders, "key")
-        .where(F.col("label") != F.col("leader.label"))
-        .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
-        .distinct()
-    )
+    Two texts have at most the fewer of their known windows in common, and
+    neither has any of the other's own. That rules out most pairs of copies
+    that were each edited in many places.
+    """
 
+    def side(name: str) -> DataFrame:
+        return rare.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "known", "own")])
 
-def pairs_across_groups(members: DataFrame) -> DataFrame:
-    """a, b: the nodes of (node, key, label) that have a key in common, but not their label."""
-    return (
-        members.select("key", F.col("node").alias("a"), F.col("label").alias("label_a"))
-        .join(members.select("key", F.col("node").alias("b"), F.col("label").alias("label_b")), "key")
-        .where(F.col("label_a") < F.col("label_b"))
-        .select("a", "b")
-        .distinct()
-    )
+    common = F.least("known_a", "known_b")
+    possible = common >= threshold * (common + F.col("own_a") + F.col("own_b")) - 1e-6
+    pairs = side("a").join(side("b"), "key").where((F.col("label_a") < F.col("label_b")) & possible)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
@@ -188,9 +185,8 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
     ``texts`` has (node, text), with one node for each distinct text. In each
     band all texts are first compared with one leader. Texts of groups that
     still meet in a band are then compared if they have a rare window in
-    common: first with one leader for each window, then all that are still
-    apart. So no link is lost, while the members of a group are never compared
-    with each other.
+    common, so no link is lost, while the members of a group are never
+    compared with each other.
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,21 +211,17 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
         .select("node", F.pandas_udf(window_lists, "array<long>")("text").alias("windows")),
         "compared-windows",
     )
-    star = pairs_with_leaders(shared.select("node", F.col("band").alias("key"), F.col("node").alias("label")))
-    links = tables.saved(similar_pairs(star, signatures, compared, threshold), "links")
+    star = shared.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    links = tables.saved(similar_pairs(star.distinct(), signatures, compared, threshold), "links")
     labels = groups_of_links(links)
 
-    placed = with_labels(shared.select("band", "node"), labels)
+    placed = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
     meeting = placed.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last"))
     meeting = placed.join(meeting.where(F.col("first") != F.col("last")), "band").select("node", "label").distinct()
     rare = tables.saved(rare_windows(compared.join(meeting, "node"), threshold), "rare-windows")
-    for pairs_of in (pairs_with_leaders, pairs_across_groups):
-        pairs = pairs_of(with_labels(rare, labels))
-        more = tables.saved(similar_pairs(pairs, signatures, compared, threshold), "more-links")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = groups_of_links(links)
-    return labels
+    apart = pairs_across_groups(rare, threshold)
+    more = tables.saved(similar_pairs(apart, signatures, compared, threshold), "more-links")
+    return labels if more.isEmpty() else groups_of_links(links.union(more))
 
 
 def grouped(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
