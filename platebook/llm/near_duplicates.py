@@ -183,7 +183,8 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
     """node, label: similar texts share a label; texts without a similar one are missing.
 
     ``texts`` has (node, text), with one node for each distinct text. In each
-    band all texts are first compared with one leader. Texts of groups that
+    band all texts are first compared with one leader, a different one in each
+    band, so a text that is unlike one leader meets others. Texts of groups that
     still meet in a band are then compared if they have a rare window in
     common, so no link is lost, while the members of a group are never
     compared with each other.
@@ -199,8 +200,12 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
     members = signatures.select("node", F.explode("bands").alias("band"))
     leaders = (
         members.groupBy("band")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        .where(F.col("leader") != F.col("last"))
+        .agg(
+            F.min_by("node", F.xxhash64("node", "band")).alias("leader"),
+            F.min("node").alias("first"),
+            F.max("node").alias("last"),
+        )
+        .where(F.col("first") != F.col("last"))
         .select("band", "leader")
     )
     shared = tables.saved(members.join(leaders, "band"), "shared-bands")
