@@ -130,13 +130,14 @@ def groups_of_links(links: DataFrame) -> DataFrame:
 
 
 def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
-    """node, label, key: windows of (node, label, windows), one of which any similar text of another label shares.
+    """node, label, place, key: windows of (node, label, windows), one of which any similar text of another label shares.
 
     Of a text of n windows, a similar one has at least threshold * n. So it has
     one of any n - threshold * n + 1 of them, and the rarest are taken. Texts
-    that only have a common passage between them share none of these. Also
-    returned are how many windows of the text are ``known`` to other labels,
-    and how many are its ``own``.
+    that only have a common passage between them share none of these.
+    ``place`` numbers the text's windows from the rarest, in one order for all
+    texts. Also returned are how many windows of the text are ``known`` to
+    other labels, and how many are its ``own``.
     """
     windows = texts.select("node", "label", F.size("windows").alias("size"), F.explode("windows").alias("window"))
     crossing = (
@@ -157,7 +158,9 @@ def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
             "label",
             F.size("known").alias("known"),
             (F.col("size") - F.size("known")).alias("own"),
-            F.explode(F.slice("known.window", F.lit(1), (F.size("known") - needed + 1).cast("int"))).alias("key"),
+            F.posexplode(F.slice("known.window", F.lit(1), (F.size("known") - needed + 1).cast("int"))).alias(
+                "place", "key"
+            ),
         )
     )
 
@@ -165,16 +168,18 @@ def rare_windows(texts: DataFrame, threshold: float) -> DataFrame:
 def pairs_across_groups(rare: DataFrame, threshold: float) -> DataFrame:
     """a, b: texts of different labels that share a rare window and may be similar enough.
 
-    Two texts have at most the fewer of their known windows in common, and
-    neither has any of the other's own. That rules out most pairs of copies
-    that were each edited in many places.
+    After the rarest window that two texts share, they have at most the rest of
+    their known windows in common, and neither has any of the other's own. A
+    similar pair therefore passes at its rarest shared window; other pairs
+    rarely pass at all.
     """
 
     def side(name: str) -> DataFrame:
-        return rare.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "known", "own")])
+        return rare.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "place", "known", "own")])
 
-    common = F.least("known_a", "known_b")
-    possible = common >= threshold * (common + F.col("own_a") + F.col("own_b")) - 1e-6
+    common = F.least(F.col("known_a") - F.col("place_a"), F.col("known_b") - F.col("place_b"))
+    all_windows = F.col("known_a") + F.col("own_a") + F.col("known_b") + F.col("own_b") - common
+    possible = common >= threshold * all_windows - 1e-6
     pairs = side("a").join(side("b"), "key").where((F.col("label_a") < F.col("label_b")) & possible)
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
