@@ -2,15 +2,14 @@
 
 Layout of an ingest folder::
 
-    <out>/committed/<run>/orders, names, trips, quarantine   (Parquet)
-    <out>/staging/<run>/...                                  (work in progress)
-    <out>/scratch/<run>/...                                  (materialised text)
-
-Pending files are assigned to runs once per call, in order of first arrival.
-A run parses the not-yet-committed lines of its files, writes all four tables
-into its staging folder and then renames the folder into ``committed`` in
-one step. Readers only read ``committed``, so a stopped run leaves nothing
-visible and a restart redoes exactly the missing work. Progress is the set
+    <out>/runs/<run>/orders, names, trips, quarantine, taken   (Parquet)
+    <out>/committed/<run>                                      (an empty file)
+
+Pending files are assigned to runs once per call, in order of first arrival,
+and their lines are written once, apart for each run. A run parses the
+not-yet-committed lines of its files, writes its tables and then adds its file
+to ``committed``. Readers only read the runs named there, so a stopped run
+leaves nothing visible and a restart redoes exactly the missing work. Progress is the set
 of committed (file_id, line_no) keys: files already taken are skipped, a
 second delivery of a file adds nothing, and late lines of a finished file are
 picked up by the next run.
@@ -26,47 +25,17 @@ from pyspark.sql import functions as F
 
 from platebook.operators.ranking import running_totals
 from platebook.operators.uploads import export_meta, ingest_rows, rejected_with_text
+from platebook.plans.commits import commit_file, names_in
+from platebook.session import fresh_work_dir
 from platebook.sources.uploads import NAMES_FILE, ORDER_FILE, TRIPS_FILE, distinct_lines, parsed_files
 
 TABLES = {"orders": ORDER_FILE, "names": NAMES_FILE, "trips": TRIPS_FILE}
 QUARANTINE = "quarantine"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory() and not st.getPath().getName().startswith("_")
-    )
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomic folder rename on the same file system (commit step)."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not commit {src} to {dst}")
-
-
 def committed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
-    runs = [os.path.join(r, table) for r in list_dirs(spark, os.path.join(out_dir, "committed"))]
-    runs = [r for r in runs if path_exists(spark, r)]
-    if not runs:
-        return None
-    return spark.read.parquet(*runs)
+    runs = names_in(spark, os.path.join(out_dir, "committed"))
+    return spark.read.parquet(*[os.path.join(out_dir, "runs", run, table) for run in runs]) if runs else None
 
 
 TAKEN = "taken"
@@ -129,39 +98,36 @@ def ingest_uploads(
     )
     assigned = _assign_runs(files, files_per_run, runs).checkpoint(eager=True)
     run_ids = sorted(r["run"] for r in assigned.select("run").distinct().collect())
+    # The lines that no committed run has taken, with the headers that late lines need.
+    taken_before = F.lit(False)
+    if done is not None:
+        lines = lines.join(done.withColumn("_done", F.lit(True)), keys, "left")
+        taken_before = F.col("_done").isNotNull()
+    wanted = (
+        lines.withColumn("_taken", ~taken_before)
+        .where(F.col("_taken") | (F.col("line_no") == 0))
+        .select(*upload_lines.columns, "_taken")
+    )
+    work = fresh_work_dir(spark, "ingest-lines")
+    wanted.join(assigned, "file_id").hint("rebalance", "run").write.partitionBy("run").parquet(work)
     meta = export_meta(exports)
     committed = 0
     for run_id in run_ids:
-        pending_files = assigned.where(F.col("run") == run_id).select("file_id")
         run = f"run-{uuid.uuid4().hex}"
-        staging = os.path.join(out_dir, "staging", run)
-        # All lines of this run's files, each flagged when no committed run has
-        # taken it yet. Headers of files seen before are kept so late lines
-        # still parse. One checkpoint holds the run's input for every step below.
-        run_lines = lines.join(pending_files, "file_id", "left_semi")
-        if done is not None:
-            run_done = done.join(pending_files, "file_id", "left_semi").withColumn("_done", F.lit(True))
-            run_lines = run_lines.join(run_done, keys, "left")
-        else:
-            run_lines = run_lines.withColumn("_done", F.lit(None).cast("boolean"))
-        subset = (
-            run_lines.withColumn("_taken", F.col("_done").isNull())
-            .where(F.col("_taken") | (F.col("line_no") == 0))
-            .drop("_done")
-            .checkpoint(eager=True)
-        )
+        folder = os.path.join(out_dir, "runs", run)
+        subset = spark.read.schema(wanted.schema).parquet(os.path.join(work, f"run={run_id}"))
         # Lines whose header has not arrived cannot be parsed yet; they stay untaken for a later run.
         headed = subset.where(F.col("line_no") == 0).select("file_id").distinct()
         taken = subset.where("_taken").join(headed, "file_id", "left_semi").select(*keys)
         subset = subset.drop("_taken")
-        parsed = parsed_files(spark, subset, os.path.join(out_dir, "scratch", run)).checkpoint(eager=True)
+        parsed = parsed_files(spark, subset).checkpoint(eager=True)
         for table, file_name in TABLES.items():
-            ingest_rows(parsed, exports, file_name, meta).write.parquet(os.path.join(staging, table))
-        rejected_with_text(subset, parsed).write.parquet(os.path.join(staging, QUARANTINE))
-        taken.write.parquet(os.path.join(staging, TAKEN))
+            ingest_rows(parsed, exports, file_name, meta).write.parquet(os.path.join(folder, table))
+        rejected_with_text(subset, parsed).write.parquet(os.path.join(folder, QUARANTINE))
+        taken.write.parquet(os.path.join(folder, TAKEN))
         if stop_before_commit is not None and committed + 1 >= stop_before_commit:
             raise StopRequested(f"stopped before commit {committed + 1}")
-        rename(spark, staging, os.path.join(out_dir, "committed", run))
+        commit_file(spark, os.path.join(out_dir, "committed"), run)
         committed += 1
     return committed
 

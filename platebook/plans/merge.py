@@ -1,69 +1,125 @@
 """Keep curated tables current: latest-export upsert and chart refresh.
 
-Tables are Parquet folders partitioned by a hash bucket of their key
-(``account_id`` or ``export_id``). A merge rewrites only the buckets its new
-rows touch, with Spark's dynamic partition overwrite: each touched bucket is
-replaced as a whole in the job's commit, so an account (or export) never
-shows a mix of old and new rows. The replacement rows are checkpointed first,
-which cuts their lineage from the folder being overwritten; a new table is
-written straight from its plan. Merging the same
-input twice leaves the table unchanged.
+Layout of a curated table::
+
+    <table>/data/<merge>/_bucket=<n>/   Parquet files, never changed once written
+    <table>/manifests/<version>.json    the folder that holds each bucket
+
+Rows are placed by a hash bucket of their key (``account_id`` or
+``export_id``). A merge reads only the buckets that its keys fall into, writes
+them anew and commits one manifest. Readers follow the newest manifest, so they
+see all of a merge or nothing of it, and a stopped merge changes nothing.
+Merging the same input twice leaves the rows unchanged. One job at a time may
+merge into a table; a second one fails when it commits. Folders of earlier
+versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platebook.operators import habits, restaurants, spending
 from platebook.operators.delivery import delivery_by_distance, delivery_time_chart
 from platebook.operators.vocabulary import favorite_products_cloud
-from platebook.plans.ingest import path_exists
+from platebook.plans.commits import bytes_below, commit_file, committed_text, names_in
 from platebook.session import checkpoint_dir
 
-BUCKETS = 64
-"""Hash buckets per curated table; one bucket is the unit of replacement."""
+FIRST_BUCKETS = 64
+"""Hash buckets of a new table."""
 
+BUCKET_BYTES = 1 << 30
+"""A merge deals a table to more buckets once they hold twice this on average."""
 
-def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
+
+def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _manifest(spark: SparkSession, table_dir: str) -> dict | None:
+    """The newest version: its number, buckets, schema, and each bucket's folder and bytes."""
+    folder = os.path.join(table_dir, "manifests")
+    versions = [name for name in names_in(spark, folder) if name.endswith(".json") and name[0].isdigit()]
+    return json.loads(committed_text(spark, folder, versions[-1])) if versions else None
+
+
+def _rows(spark: SparkSession, table_dir: str, manifest: dict, buckets: Collection[int] | None) -> DataFrame:
+    folders = [
+        os.path.join(table_dir, folder)
+        for bucket, (folder, _) in manifest["live"].items()
+        if buckets is None or int(bucket) in buckets
+    ]
+    schema = StructType.fromJson(manifest["schema"])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _buckets_of(keys: DataFrame, key: str, buckets: int) -> set[int]:
+    return {row[0] for row in keys.select(bucket_of(key, buckets)).distinct().collect()}
+
+
+def read_curated(spark: SparkSession, table_dir: str, keys: DataFrame | None = None) -> DataFrame | None:
+    """The table's rows, or None before its first merge.
+
+    With ``keys``, a table of one column, only the buckets that hold them are read.
+    """
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return None
+    touched = None if keys is None else _buckets_of(keys, keys.columns[0], manifest["buckets"])
+    return _rows(spark, table_dir, manifest, touched)
+
+
 def replace_keys(
     spark: SparkSession,
     table_dir: str,
     new_rows: DataFrame,
     key: str,
     replaced_keys: DataFrame | None = None,
-    buckets: int = BUCKETS,
 ) -> None:
     """Make ``table_dir`` hold ``new_rows`` for every key in ``replaced_keys``.
 
-    Rows of other keys in the touched buckets are carried over unchanged.
+    A replaced key without new rows disappears; other keys keep their rows.
     ``replaced_keys`` defaults to the keys present in ``new_rows``.
     """
-    checkpoint_dir(spark)
-    keys = (replaced_keys if replaced_keys is not None else new_rows).select(key).distinct()
-    keys = keys.withColumn("_bucket", bucket_of(key, buckets))
-    fresh = new_rows.withColumn("_bucket", bucket_of(key, buckets))
-    if path_exists(spark, table_dir):
-        current = spark.read.parquet(table_dir)
-        touched = keys.select("_bucket").distinct()
-        kept = current.join(touched, "_bucket", "left_semi")
-        kept = kept.join(keys.select(key), key, "left_anti")
-        # The rows read from the folder must not depend on it while it is overwritten.
-        fresh = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
+    now = _manifest(spark, table_dir) or {"version": 0, "buckets": FIRST_BUCKETS, "live": {}}
+    keys = (new_rows if replaced_keys is None else replaced_keys).select(key).distinct()
+    buckets, size = now["buckets"], sum(held for _, held in now["live"].values())
+    if size > 2 * BUCKET_BYTES * buckets:
+        while size > BUCKET_BYTES * buckets // 2:
+            buckets *= 2
+        touched = {int(bucket) for bucket in now["live"]}
+    else:
+        touched = _buckets_of(keys, key, buckets)
+    rows = new_rows
+    if now["live"]:
+        replaced = keys.select(F.col(key).alias("_replaced"))
+        kept = _rows(spark, table_dir, now, touched).join(
+            replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti"
+        )
+        rows = new_rows.unionByName(kept)
+
+    data = os.path.join("data", uuid.uuid4().hex)
     (
         # Rows of one bucket go to few tasks, so a bucket is a few files, not one per task;
         # adaptive execution still splits a bucket that holds a large share of the rows.
-        fresh.hint("rebalance", "_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table_dir)
+        rows.withColumn("_bucket", bucket_of(key, buckets))
+        .hint("rebalance", "_bucket")
+        .write.partitionBy("_bucket")
+        .parquet(os.path.join(table_dir, data))
     )
+    written = [n for n in names_in(spark, os.path.join(table_dir, data)) if n.startswith("_bucket=")]
+    mean = bytes_below(spark, os.path.join(table_dir, data)) // max(1, len(written))
+    live = {bucket: held for bucket, held in now["live"].items() if int(bucket) not in touched}
+    live |= {name.split("=")[1]: [os.path.join(data, name), mean] for name in written}
+    version = now["version"] + 1
+    manifest = {"version": version, "buckets": buckets, "schema": new_rows.schema.jsonValue(), "live": live}
+    commit_file(spark, os.path.join(table_dir, "manifests"), f"{version:012d}.json", json.dumps(manifest))
 
 
 def latest_export_rows(
@@ -97,15 +153,11 @@ def merge_latest_exports(
     spark: SparkSession, table_dir: str, incoming: DataFrame, exports: DataFrame
 ) -> None:
     """Upsert order rows so each account keeps only the rows of its newest export."""
-    curated = spark.read.parquet(table_dir).drop("_bucket") if path_exists(spark, table_dir) else None
+    curated = read_curated(spark, table_dir, keys=incoming.select("account_id"))
     rows, touched = latest_export_rows(curated, incoming, exports)
     replace_keys(spark, table_dir, rows, "account_id", replaced_keys=touched)
 
 
-def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("_bucket")
-
-
 # Dashboard refresh --------------------------------------------------------
 
 def export_fingerprints(lines: DataFrame, names: DataFrame, trips: DataFrame) -> DataFrame:
@@ -148,11 +200,9 @@ def refresh_dashboards(
     """
     prints_dir = os.path.join(out_dir, "_fingerprints")
     prints = export_fingerprints(lines, names, trips)
-    if path_exists(spark, prints_dir):
-        known = spark.read.parquet(prints_dir).drop("_bucket")
-        changed = prints.join(known, ["export_id", "fingerprint"], "left_anti")
-    else:
-        changed = prints
+    known = read_curated(spark, prints_dir)
+    changed = prints if known is None else prints.join(known, ["export_id", "fingerprint"], "left_anti")
+    checkpoint_dir(spark)
     changed = changed.checkpoint(eager=True)
     if changed.limit(1).count() == 0:
         return changed

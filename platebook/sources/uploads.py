@@ -64,6 +64,31 @@ def _value_columns(width: int) -> list[str]:
     return [f"f{i}" for i in range(width)]
 
 
+def _widest_header(lines: DataFrame, sep: str) -> int:
+    heads = lines.where(F.col("line_no") == 0)
+    return heads.agg(F.max(field_count(F.col("line"), sep))).first()[0] or 1
+
+
+def parse_in_place(lines: DataFrame, sep: str) -> DataFrame:
+    """The columns of :func:`materialise_and_read`, parsed without a copy as text."""
+    names = _value_columns(_widest_header(lines, sep))
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "lineSep": "\n"}
+    fields = F.from_csv("line", ", ".join(f"{name} string" for name in names), options)
+    return lines.select(
+        "file_id",
+        "line_no",
+        field_count(F.col("line"), sep).alias("n_fields"),
+        unclosed_quote(F.col("line"), sep).alias("unclosed"),
+        fields.alias("fields"),
+    ).select(
+        "file_id",
+        "line_no",
+        "n_fields",
+        "unclosed",
+        F.array(*[F.when(F.col("fields")[name] != "", F.col("fields")[name]) for name in names]).alias("values"),
+    )
+
+
 def materialise_and_read(
     spark: SparkSession,
     lines: DataFrame,
@@ -77,11 +102,7 @@ def materialise_and_read(
     line. The array is as wide as the widest header; longer lines are
     rejected by their field count anyway.
     """
-    width = (
-        lines.where(F.col("line_no") == 0)
-        .agg(F.max(field_count(F.col("line"), sep)).alias("w"))
-        .first()["w"]
-    ) or 1
+    width = _widest_header(lines, sep)
     prefixed = lines.select(
         F.concat_ws(
             sep,
@@ -129,7 +150,7 @@ def materialise_and_read(
 def parsed_files(
     spark: SparkSession,
     upload_lines: DataFrame,
-    folder: str,
+    folder: str | None = None,
     export_files: bool = True,
 ) -> DataFrame:
     """Data lines of the export files (or of users' own files) with their header.
@@ -137,15 +158,14 @@ def parsed_files(
     Columns: file_id, line_no, n_fields, unclosed, values, export_id,
     file_name, header (array of header names as written), n_header, and
     reason ('unclosed_quote', 'field_count' or NULL when accepted).
-    The per-file header table is small (one row per file) and is joined to
-    the lines with a size-checked broadcast, so a huge file is never sent to
-    one task.
+    With a ``folder`` the lines are written there as CSV text and read back;
+    without one they are parsed where they are.
     """
     lines = cleaned_lines(upload_lines).where(
         is_export_file() if export_files else ~is_export_file()
     )
     sep = EXPORT_SEPARATOR if export_files else USER_SEPARATOR
-    read = materialise_and_read(spark, lines, sep, folder)
+    read = materialise_and_read(spark, lines, sep, folder) if folder else parse_in_place(lines, sep)
     header_rows = read.where(F.col("line_no") == 0).select(
         "file_id",
         F.slice("values", 1, F.col("n_fields")).alias("header"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.operators.uploads import ingest_rows, rejected_with_text
-from platebook.plans.ingest import path_exists
+from platebook.plans.commits import path_exists
 from platebook.sources.uploads import ORDER_FILE, parsed_files
 from platebook.streaming.changelog import batch_folder, run_to_end
 
@@ -50,8 +50,7 @@ def start_upload_ingest(
         stored = spark.read.parquet(lines_dir).where(F.col("batch") <= batch_id).drop("batch")
         touched = spark.read.parquet(batch_folder(lines_dir, batch_id)).select("file_id").distinct()
         candidates = stored.join(touched, "file_id", "left_semi")
-        scratch = os.path.join(out_dir, "scratch", f"{batch_id:012d}-{os.getpid()}-{id(batch)}")
-        parsed = parsed_files(spark, candidates, scratch)
+        parsed = parsed_files(spark, candidates)
         done = [
             d.select("file_id", "line_no")
             for d in (_earlier(spark, rows_dir, batch_id), _earlier(spark, quarantine_dir, batch_id))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from datadirs import data_dir
@@ -51,3 +52,56 @@ def test_refresh_writes_only_new_or_changed_exports(spark, scratch):
     assert [r["export_id"] for r in refreshed] == [one]
     tiles = merge.read_curated(spark, os.path.join(out, "spending_tiles"))
     assert same(tiles, spending.spending_dashboard(changed))
+
+
+def rows_of(spark, table):
+    return sorted(tuple(row) for row in merge.read_curated(spark, table).collect())
+
+
+def test_a_merge_shows_whole_or_not_at_all(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "t")
+    before = [(k, f"old {k}") for k in range(200)]
+    merge.replace_keys(spark, table, spark.createDataFrame(before, "k long, v string"), "k")
+    changed = spark.createDataFrame([(k, f"new {k}") for k in range(100)], "k long, v string")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "commit_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge.replace_keys(spark, table, changed, "k")
+    assert rows_of(spark, table) == before
+    merge.replace_keys(spark, table, changed, "k")
+    assert rows_of(spark, table) == [(k, f"{'new' if k < 100 else 'old'} {k}") for k in range(200)]
+
+
+def test_keys_can_lose_all_rows(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string")
+    merge.replace_keys(spark, table, rows, "k")
+    merge.replace_keys(spark, table, rows.limit(0), "k", replaced_keys=rows.where("k = 1"))
+    assert sorted(r.v for r in merge.read_curated(spark, table).collect()) == ["b", "c"]
+    merge.replace_keys(spark, table, rows.limit(0), "k", replaced_keys=rows)
+    assert rows_of(spark, table) == []
+    merge.replace_keys(spark, table, rows.where("k = 2"), "k")
+    assert rows_of(spark, table) == [(2, "b")]
+
+
+def test_a_grown_table_gets_more_buckets(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "t")
+    merge.replace_keys(spark, table, spark.range(500).withColumnRenamed("id", "k"), "k")
+    monkeypatch.setattr(merge, "BUCKET_BYTES", 200)
+    merge.replace_keys(spark, table, spark.range(500, 501).withColumnRenamed("id", "k"), "k")
+    assert merge._manifest(spark, table)["buckets"] > merge.FIRST_BUCKETS
+    assert rows_of(spark, table) == [(k,) for k in range(501)]
+
+
+def test_a_value_moved_between_columns_changes_the_fingerprint(spark):
+    schema = "export_id long, a string, b string"
+    none = spark.createDataFrame([], schema)
+    one, other = (
+        merge.export_fingerprints(spark.createDataFrame([row], schema), none, none).first()["fingerprint"]
+        for row in ((1, "x", None), (1, None, "x"))
+    )
+    assert one != other

@@ -10,7 +10,9 @@ from datadirs import data_dir
 from platebook.functions.delimited import field_count, split_fields, unclosed_quote
 from platebook.operators import uploads
 from platebook.plans import ingest
+from platebook.plans.commits import names_in
 from platebook.sources import tables as T
+from platebook.sources.uploads import parsed_files
 
 
 def test_field_checks_agree_with_a_character_scanner(spark):
@@ -158,8 +160,22 @@ def test_ingest_in_line_sized_runs_equals_one_run(spark, scratch):
     # The restart sizes its runs from what is still pending.
     assert ingest.ingest_uploads(spark, lines, exports, split, runs=4) >= 1
     assert ingest.ingest_uploads(spark, lines, exports, split, runs=4) == 0
-    assert len(ingest.list_dirs(spark, os.path.join(split, "committed"))) >= 4
+    assert len(names_in(spark, os.path.join(split, "committed"))) >= 4
     for table in ("orders", "names", "trips", "quarantine"):
         a = ingest.read_ingested(spark, one, table)
         b = ingest.read_ingested(spark, split, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_lines_parsed_in_place_equal_those_read_as_text(spark, scratch):
+    lines = T.upload_lines(spark, data_dir("sf0.01"))
+    columns = ["file_id", "line_no", "n_fields", "values", "header", "reason"]
+    for kind in (True, False):
+        text = parsed_files(spark, lines, os.path.join(scratch, f"text-{kind}"), export_files=kind)
+        # Rejected lines are quarantined as stored, so their values do not matter.
+        text, here = (
+            df.select(*columns).withColumn("values", F.when(F.col("reason").isNull(), F.col("values")))
+            for df in (text, parsed_files(spark, lines, export_files=kind))
+        )
+        assert text.count() == here.count() > 0
+        assert text.exceptAll(here).count() == 0
