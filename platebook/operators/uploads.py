@@ -15,6 +15,7 @@ from platebook.sources.uploads import (
     NAMES_FILE,
     ORDER_FILE,
     TRIPS_FILE,
+    USER_SEPARATOR,
     cleaned_lines,
     header_fields,
     is_export_file,
@@ -98,8 +99,10 @@ def _column_types(cells: DataFrame) -> DataFrame:
     )
 
 
-def _user_cells(spark: SparkSession, upload_lines: DataFrame, folder: str) -> DataFrame:
-    parsed = parsed_files(spark, upload_lines, folder, export_files=False)
+def _user_cells(
+    spark: SparkSession, upload_lines: DataFrame, folder: str, separator: str = USER_SEPARATOR
+) -> DataFrame:
+    parsed = parsed_files(spark, upload_lines, folder, export_files=False, user_separator=separator)
     zipped = F.arrays_zip(
         F.col("header").alias("column_name"),
         F.slice("values", 1, F.col("n_header")).alias("value"),
@@ -109,9 +112,11 @@ def _user_cells(spark: SparkSession, upload_lines: DataFrame, folder: str) -> Da
     )
 
 
-def delimited_scan(spark: SparkSession, upload_lines: DataFrame, folder: str) -> DataFrame:
-    """file_id, line_no, column_name, data_type, value for users' own ';' files."""
-    cells = _user_cells(spark, upload_lines, folder)
+def delimited_scan(
+    spark: SparkSession, upload_lines: DataFrame, folder: str, separator: str = USER_SEPARATOR
+) -> DataFrame:
+    """file_id, line_no, column_name, data_type, value for users' own files, by default ';' files."""
+    cells = _user_cells(spark, upload_lines, folder, separator)
     types = _column_types(cells)
     return cells.join(types, ["file_id", "position"]).select(
         "file_id", "line_no", "column_name", "data_type", "value"

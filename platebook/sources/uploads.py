@@ -152,6 +152,7 @@ def parsed_files(
     upload_lines: DataFrame,
     folder: str | None = None,
     export_files: bool = True,
+    user_separator: str = USER_SEPARATOR,
 ) -> DataFrame:
     """Data lines of the export files (or of users' own files) with their header.
 
@@ -164,7 +165,7 @@ def parsed_files(
     lines = cleaned_lines(upload_lines).where(
         is_export_file() if export_files else ~is_export_file()
     )
-    sep = EXPORT_SEPARATOR if export_files else USER_SEPARATOR
+    sep = EXPORT_SEPARATOR if export_files else user_separator
     read = materialise_and_read(spark, lines, sep, folder) if folder else parse_in_place(lines, sep)
     header_rows = read.where(F.col("line_no") == 0).select(
         "file_id",

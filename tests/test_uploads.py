@@ -179,3 +179,17 @@ def test_lines_parsed_in_place_equal_those_read_as_text(spark, scratch):
         )
         assert text.count() == here.count() > 0
         assert text.exceptAll(here).count() == 0
+
+
+def test_separator_of_own_files_can_be_chosen(spark, scratch):
+    rows = [(1, 1, "mine.txt", 0, "dish|price"), (1, 1, "mine.txt", 1, '"a|b"|3'), (1, 1, "mine.txt", 2, "c;d|4")]
+    lines = spark.createDataFrame(
+        rows, "file_id long, export_id long, file_name string, line_no int, line string"
+    ).withColumn("received_at", F.current_timestamp())
+    got = uploads.delimited_scan(spark, lines, os.path.join(scratch, "own"), separator="|").collect()
+    assert {(r.line_no, r.column_name, r.data_type, r.value) for r in got} == {
+        (1, "dish", "string", "a|b"),
+        (1, "price", "int", "3"),
+        (2, "dish", "string", "c;d"),
+        (2, "price", "int", "4"),
+    }
