@@ -18,18 +18,19 @@ def drop_boilerplate_lines(
     site: str = "source",
     text: str = "text",
     max_ratio: float = 0.1,
-    min_pages: int = 20,
+    min_pages: int = 3,
     dropped: str | None = None,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
-    ``min_pages`` protects small sites, where a few pages are a large share.
+    The ratio holds for sites of any size. ``min_pages`` only keeps a line that
+    two pages happen to share from being a large share of a tiny site.
     Every row and column stays; repeated rows get the same result. Documents
     with a null site or text are unchanged, and a text whose lines are all
     boilerplate becomes empty. ``dropped`` names an extra column for the
     number of lines removed; it replaces a column of that name.
     """
-    marked = site_lines.with_shared_lines(docs, site, text, max_ratio, min_pages)
+    marked = site_lines.with_shared_lines(docs, site, text, min_pages, max_ratio)
     kept = F.filter("lines", lambda line: ~site_lines.is_shared(line))
     cleaned = F.when(F.col("shared").isNull(), F.col("row")[text]).otherwise(
         F.array_join(F.transform(kept, lambda line: line["line"]), "\n")

@@ -2,8 +2,9 @@
 
 The base rules look at one text: enough words, and not mostly repeated
 phrases. The cross-document rule counts in how many documents of a site each
-normalised line occurs, removes lines above the limits and rejects a document
-of which too little is left.
+normalised line occurs, removes lines that reach a fixed count and rejects a
+document of which too little is left. The count is the same for a site of any
+size, so a passage copied often goes however small its share of the site is.
 """
 
 from __future__ import annotations
@@ -66,21 +67,19 @@ def judged(
     docs: DataFrame,
     site: str = "source",
     text: str = "text",
-    max_share: float = 0.1,
     min_documents: int = 20,
     min_left: float = 0.3,
 ) -> DataFrame:
     """row, counts, base_failed, kept, text: the verdict on every document.
 
     ``row`` is the document's own row, so its columns cannot clash with these.
-    ``text`` is the text without the lines above the limits: those in at least
-    ``min_documents`` distinct documents of the site and more than
-    ``max_share`` of them. A document is kept if it passes the base rules and
-    at least ``min_left`` of its characters remain. A null or empty text fails
+    ``text`` is the text without the lines that at least ``min_documents``
+    distinct documents of the site contain. A document is kept if it passes the
+    base rules and at least ``min_left`` of its characters remain. A null or empty text fails
     the base rules. A document without a site is judged by the base rules
     alone.
     """
-    marked = site_lines.with_shared_lines(docs, site, text, max_share, min_documents)
+    marked = site_lines.with_shared_lines(docs, site, text, min_documents)
     kept = F.filter("lines", lambda line: ~site_lines.is_shared(line))
     chars = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line["line"]))
     enough = F.when(F.col("shared").isNull(), True).otherwise(chars(kept) >= min_left * chars(F.col("lines")))
@@ -101,7 +100,7 @@ def judged(
 
 
 def documents_of_quality(docs: DataFrame, site: str = "source", text: str = "text", **limits) -> DataFrame:
-    """The documents that are kept, with their own columns and the lines above the limits removed."""
+    """The documents that are kept, with their own columns and the site's repeated lines removed."""
     verdicts = judged(docs, site, text, **limits).where("kept")
     return verdicts.select(
         [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]

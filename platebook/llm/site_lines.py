@@ -26,12 +26,12 @@ def lines_of(text: Column) -> Column:
     )
 
 
-def shared_lines(docs: DataFrame, site: str, text: str, max_share: float, min_pages: int) -> DataFrame:
+def shared_lines(docs: DataFrame, site: str, text: str, min_pages: int, max_share: float | None = None) -> DataFrame:
     """site, page, shared: for each page, the keys of the lines it has to drop.
 
     A line is shared when at least ``min_pages`` pages of the site contain it
-    and they are more than ``max_share`` of the site's pages. Pages without
-    such lines have no row.
+    and, if ``max_share`` is given, they are more than that share of the site's
+    pages. Pages without such lines have no row.
     """
     pages = docs.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
         F.col(site).alias("site"), text_key(F.col(text)).alias("page"), F.col(text).alias("text")
@@ -43,30 +43,31 @@ def shared_lines(docs: DataFrame, site: str, text: str, max_share: float, min_pa
             F.array_remove(F.transform(F.split("text", "\n"), line_key), F.xxhash64(F.lit("")))
         ).alias("key"),
     ).where("key IS NOT NULL").distinct()
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     common = (
         lines.groupBy("site", "key")
         .agg(F.count(F.lit(1)).alias("pages"), F.min("page").alias("keeper"))
         .where(F.col("pages") >= min_pages)
-        .join(totals, "site")
-        .where(F.col("pages") > max_share * F.col("site_pages"))
-        .select("site", "key", "keeper")
     )
+    if max_share is not None:
+        totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+        common = common.join(totals, "site").where(F.col("pages") > max_share * F.col("site_pages"))
     return (
-        lines.join(common, ["site", "key"])
+        lines.join(common.select("site", "key", "keeper"), ["site", "key"])
         .where(F.col("page") != F.col("keeper"))
         .groupBy("site", "page")
         .agg(F.collect_set("key").alias("shared"))
     )
 
 
-def with_shared_lines(docs: DataFrame, site: str, text: str, max_share: float, min_pages: int) -> DataFrame:
+def with_shared_lines(
+    docs: DataFrame, site: str, text: str, min_pages: int, max_share: float | None = None
+) -> DataFrame:
     """row, lines, shared: each document as a struct, its lines, and the keys of those to drop.
 
     ``shared`` is null for a document that keeps all lines; ``lines`` is null
     for a null text.
     """
-    marked = shared_lines(docs, site, text, max_share, min_pages)
+    marked = shared_lines(docs, site, text, min_pages, max_share)
     return (
         docs.select(
             F.struct("*").alias("row"),

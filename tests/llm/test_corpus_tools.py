@@ -132,6 +132,18 @@ def test_boilerplate_lines_go_from_all_pages_but_one(make_docs, odd_rows, words_
     assert others == Counter((i, text) for i, text, _, _ in odd_rows)
 
 
+def test_a_passage_of_many_documents_goes_however_large_the_site(make_docs, words_of):
+    pages = [(i, f"{words_of(i)}\nCopied passage" if i < 25 else words_of(i), None, "large") for i in range(300)]
+    texts = [r.text for r in quality.judged(make_docs(pages)).collect()]
+    assert len(texts) == 300 and sum("Copied passage" in text for text in texts) == 1
+
+
+def test_boilerplate_lines_of_small_sites_go_too(make_docs, words_of):
+    pages = [(i, f"Menu\n{words_of(i)}" + "\nTwice" * (i < 2), None, "small") for i in range(8)]
+    texts = [r.text for r in line_dedup.drop_boilerplate_lines(make_docs(pages)).collect()]
+    assert sum("Menu" in text for text in texts) == 1 and sum("Twice" in text for text in texts) == 2
+
+
 def test_shards_are_balanced_and_slots_have_no_gaps(make_docs, odd_rows, words_of):
     copies = [(1000 + i, words_of(5), None, None) for i in range(200)]
     texts = [(2000 + i, words_of(i, 30 + i % 50), None, None) for i in range(400)]
