@@ -1,17 +1,18 @@
-"""Groups of near-duplicate texts by weighted minimum hashing.
-
-The elements of a text are its windows of five words, weighted by how often
-they occur. Each element arrives at random times, at a rate of its weight, and
-claims a random register each time; the first to arrive keeps it. Arrivals
-later than the latest first arrival change nothing, so the process stops
-early. Two texts agree in a register with their probability Jaccard
-similarity. Registers are banded, texts that share a band are compared by
-their exact sets of windows, and links are joined into groups.
+"""Groups of near-duplicate texts by minimum hashing.
+
+The elements of a text are its distinct windows of five words. Each element
+arrives at random times, at a rate of its weight, and claims a random register
+each time; the first to arrive keeps it. Arrivals later than the latest first
+arrival change nothing, so the process stops early. Two texts agree in a
+register with their probability Jaccard similarity. Every window weighs the
+same here, which makes that the similarity of the sets of windows. Registers
+are banded, texts that share a band are compared by their exact sets, and links
+are joined into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,15 +80,17 @@ def registers(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * ROW
     return owner
 
 
-def signature(text: str) -> tuple[np.ndarray, bytes]:
+def signature(text: str, weight: Callable[[np.ndarray], np.ndarray] = np.ones_like) -> tuple[np.ndarray, bytes]:
     """One key for each band, and two bytes of each register; empty without a word.
 
-    Texts with an equal key are candidates.
+    Texts with an equal key are candidates. ``weight`` gives the weights of
+    windows by how often they occur. Groups need the default: with others, a
+    passage repeated in one text only would hide that two sets are similar.
     """
     elements, counts = word_windows(text)
     if len(elements) == 0:
         return np.zeros(0, np.int64), b""
-    owner = registers(elements, 1 + np.log(counts))
+    owner = registers(elements, weight(counts))
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in owner.reshape(BANDS, ROWS).T:
         keys = mixed(keys + STEP) + column

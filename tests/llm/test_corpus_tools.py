@@ -190,6 +190,16 @@ def test_texts_around_a_common_passage_are_grouped_as_by_brute_force(make_docs,
     assert 1 < len(set(classes)) < 60
 
 
+def test_a_passage_repeated_in_one_text_does_not_hide_a_near_duplicate(make_docs, words_of):
+    words, passage = words_of(95, 200).split(), words_of(96)
+    edited = [f"edit{i}" if i % 40 == 20 else word for i, word in enumerate(words)]
+    texts = [" ".join([*words, *[passage] * 100]), " ".join([*edited, passage])]
+    a, b = (set(near_duplicates.word_windows(text)[0].tolist()) for text in texts)
+    assert 0.8 < len(a & b) / len(a | b) < 0.82
+    found = near_duplicates.grouped(make_docs([(i, text, None, None) for i, text in enumerate(texts)])).collect()
+    assert [r.class_id for r in found] == [0, 0]
+
+
 def test_registers_agree_as_often_as_the_sets_are_similar():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(201, 1201, dtype=np.uint64)
     same = [near_duplicates.registers(near_duplicates.mixed(x), np.ones(1000), 4096) for x in (a, b)]
