@@ -2,17 +2,23 @@
 
 Pieces of one length are interchangeable, so the problem is a count for each
 length, however many pieces there are. Bin completion takes the largest
-length left, enumerates the fillings of the room beside it that no other
-filling dominates, and applies the chosen one as often as the counts allow.
+length left, fills the room beside it with the least possible waste, and applies
+the filling as often as the counts allow. Branch and bound then tries other
+fillings, and fewer bins of each, at every step.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
+EFFORT = 5000
+"""Steps of the search for a packing with fewer bins."""
+
 
 @dataclass(frozen=True)
 class Filling:
@@ -46,81 +52,102 @@ def apply(counts: np.ndarray, lengths: tuple[int, ...]) -> Filling:
     return Filling(lengths, bins)
 
 
-def completions(counts: np.ndarray, largest: int, capacity: int, effort: int) -> list[tuple[int, ...]]:
-    """Undominated fillings that start with ``largest``, least waste first, then fewest pieces.
+def completions(counts: np.ndarray, capacity: int) -> Iterator[Filling]:
+    """Every filling that starts with the largest length left, least waste first, then largest pieces first.
 
-    A filling with room for one more piece is dominated, and so is one whose
-    two pieces could be replaced by a single piece of their summed length. The
-    search tries large pieces first, skips branches that cannot beat the waste
-    found so far, and stops after ``effort`` steps or at a full bin.
+    Each comes with as many bins as the counts allow, then with half as many,
+    and so on down to one.
     """
-    left = counts.copy()
+    largest = int(np.flatnonzero(counts)[-1])
+    left, free = counts.copy(), capacity - largest
     left[largest] -= 1
-    least = int(np.flatnonzero(left)[0]) if left.any() else capacity + 1
-    found: list[tuple[int, tuple[int, ...]]] = []
-    steps = 0
-
-    def search(free: int, limit: int, taken: tuple[int, ...]) -> bool:
-        nonlocal steps
-        steps += 1
-        if free == 0 or free < least or steps > effort:
-            found.append((free, taken))
-            return free == 0 or steps > effort
-        fits = np.flatnonzero(left[: min(free, limit) + 1])
-        if fits.size == 0:
-            found.append((free, taken))
-            return False
-        for length in fits[::-1].tolist():
-            if found and length * (free // length) < free - min(found)[0] and free // length < 2:
-                break
-            left[length] -= 1
-            done = search(free - length, length, (*taken, length))
-            left[length] += 1
-            if done:
-                return True
-        return False
-
-    search(capacity - largest, largest, (largest,))
-    undominated = {taken: waste for waste, taken in found if not dominated(taken, left)}
-    return sorted(undominated or {taken: waste for waste, taken in found}, key=lambda t: (capacity - sum(t), len(t)))
-
-
-def dominated(taken: tuple[int, ...], left: np.ndarray) -> bool:
-    """Whether two pieces beside the largest could be one piece that is there."""
-    rest = taken[1:]
-    return any(
-        a + b < len(left) and left[a + b] > 0 and a + b <= taken[0]
-        for i, a in enumerate(rest)
-        for b in rest[i + 1 :]
-    )
-
-
-def complete_bins(counts: np.ndarray, capacity: int, effort: int = 2000, branches: int = 12) -> list[Filling]:
+    lengths = np.flatnonzero(left[: free + 1]).tolist()
+    most = [min(int(left[length]), free // length) for length in lengths]
+    # Bit n of sums[i] tells whether the i smallest lengths can add up to n.
+    sums, within = [1], (1 << (free + 1)) - 1
+    for length, rest in zip(lengths, most, strict=True):
+        reached, times = sums[-1], 1
+        while rest:
+            times = min(times, rest)
+            reached |= reached << (times * length) & within
+            rest, times = rest - times, 2 * times
+        sums.append(reached)
+
+    def adding_up(total: int, smallest: int) -> Iterator[tuple[int, ...]]:
+        if total == 0:
+            yield ()
+        while total and sums[smallest] >> total & 1:
+            smallest -= 1
+            length = lengths[smallest]
+            for times in range(min(most[smallest], total // length), 0, -1):
+                if sums[smallest] >> (total - times * length) & 1:
+                    for others in adding_up(total - times * length, smallest):
+                        yield (length,) * times + others
+
+    for total in range(free, -1, -1):
+        if sums[-1] >> total & 1:
+            for others in adding_up(total, len(lengths)):
+                filling = apply(counts.copy(), (largest, *others))
+                bins = filling.bins
+                while bins:
+                    yield Filling(filling.lengths, bins)
+                    bins //= 2
+
+
+@dataclass
+class Step:
+    """A packing in progress."""
+
+    left: np.ndarray
+    bins: int = 0
+    last: Filling | None = None
+    before: Step | None = None
+    tried: int = 0
+    """How many completions of it were followed."""
+
+    def fillings(self) -> list[Filling]:
+        found, step = [], self
+        while step.last:
+            found.append(step.last)
+            step = step.before
+        return found[::-1]
+
+
+def complete_bins(counts: np.ndarray, capacity: int, effort: int = EFFORT) -> list[Filling]:
     """Fillings for all pieces; ``counts[n]`` is the number of pieces of length n, from 1 to ``capacity``.
 
     Starts from the best-fit packing as the incumbent. Branch and bound then
-    looks for a packing with fewer bins: a branch is cut as soon as its waste
-    leaves no way to beat the incumbent, and the search ends when the
-    incumbent is proven best or after ``branches`` packings.
+    looks for a packing with fewer bins: each step of every packing tried is
+    taken up again in turn with its next completion, and is left as soon as it
+    cannot beat the incumbent. The search ends when the incumbent is proven
+    best, or after ``effort`` steps.
     """
     counts = np.asarray(counts, np.int64)
-    total = int(counts @ np.arange(len(counts)))
-    bound = max(-(-total // capacity), least_bins(counts, capacity))
-    incumbent = best_fit(counts, capacity)
+    incumbent, lowest = best_fit(counts, capacity), least_bins(counts, capacity)
     fewest = sum(filling.bins for filling in incumbent)
-    for choices in deviations(branches):
-        if fewest == bound:
-            break
-        found = _pack(counts, capacity, effort, choices, (fewest - 1) * capacity - total)
-        if found and (bins := sum(filling.bins for filling in found)) < fewest:
-            incumbent, fewest = found, bins
+    waiting = deque([Step(counts)])
+    while waiting and fewest > lowest and effort > 0:
+        step = waiting.popleft()
+        while effort > 0 and step.bins + least_bins(step.left, capacity) < fewest:
+            if not step.left.any():
+                incumbent, fewest = step.fillings(), step.bins
+                break
+            effort -= 1
+            filling = next(islice(completions(step.left, capacity), step.tried, None), None)
+            if filling is None:
+                break
+            step.tried += 1
+            waiting.append(step)
+            left = step.left.copy()
+            np.subtract.at(left, list(filling.lengths), filling.bins)
+            step = Step(left, step.bins + filling.bins, filling, step)
     return incumbent
 
 
 def least_bins(counts: np.ndarray, capacity: int) -> int:
     """No packing has fewer bins.
 
-    For each ``small`` up to half a bin: pieces that leave less room than
+    The bins hold all pieces' total. For each ``small`` up to half a bin: pieces that leave less room than
     ``small`` fill a bin alone, other pieces over half a bin take one each,
     and pieces from ``small`` to half a bin need the room beside those or more bins.
     """
@@ -131,28 +158,4 @@ def least_bins(counts: np.ndarray, capacity: int) -> int:
     large = number[-1] - number[half]
     beside = (number[capacity - small] - number[half]) * capacity - (total[capacity - small] - total[half])
     excess = total[half] - total[small - 1] - beside
-    return int(large + np.maximum(0, -(-excess // capacity)).max(initial=0))
-
-
-def deviations(branches: int) -> Iterator[dict[int, int]]:
-    """Which filling to take at which step, where it isn't the first: none, then one step at a time."""
-    yield {}
-    for n in range(branches - 1):
-        yield {n // 2: 1 + n % 2}
-
-
-def _pack(
-    counts: np.ndarray, capacity: int, effort: int, choices: dict[int, int], spare: int
-) -> list[Filling] | None:
-    """One packing that wastes at most ``spare``; None as soon as it would waste more."""
-    left, found, step = counts.copy(), [], 0
-    while left.any():
-        largest = int(np.flatnonzero(left)[-1])
-        options = completions(left, largest, capacity, effort)
-        filling = apply(left, options[min(choices.get(step, 0), len(options) - 1)])
-        spare -= (capacity - sum(filling.lengths)) * filling.bins
-        if spare < 0:
-            return None
-        found.append(filling)
-        step += 1
-    return found
+    return max(-(-int(total[-1]) // capacity), int(large + np.maximum(0, -(-excess // capacity)).max(initial=0)))

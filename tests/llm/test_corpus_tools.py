@@ -69,6 +69,12 @@ def test_bins_hold_all_pieces_and_reach_the_bound():
         assert sum(f.bins for f in fillings) <= 1.02 * bins.least_bins(counts, 100) + 1
 
 
+def test_bins_are_filled_with_several_smaller_pieces():
+    counts = np.zeros(21, int)
+    counts[[4, 5, 6, 7, 11]] = 600, 600, 600, 1200, 600
+    assert sum(f.bins for f in bins.complete_bins(counts, 20)) == 1200
+
+
 @pytest.mark.parametrize("block", [3, 1 << 18])
 def test_repeated_starts_match_brute_force(tmp_path_factory, monkeypatch, block):
     monkeypatch.setattr(suffix_sort, "BLOCK", block)
