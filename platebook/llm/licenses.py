@@ -1,15 +1,19 @@
 """Finding licence notices in documents by word-pair similarity.
 
-A document's candidate passages are its lines, its paragraphs and the whole
-text. A passage is compared with a licence template by the Dice coefficient
-of their sets of word bigrams. A coefficient of at least ``d`` is possible
-only if the set sizes differ by a factor of at most (2 - d) / d, so each
-template is listed under the sizes it can match and joined on the size.
+A document's candidate passages are its lines, sentences and paragraphs, the
+whole text, and what follows the opening words of a template, as long as the
+template; comment marks are taken off first. A passage is compared with a
+licence template by the Dice coefficient of their sets of word bigrams. A
+coefficient of at least ``d`` is possible only if the set sizes differ by a
+factor of at most (2 - d) / d, so each passage meets only the templates of a
+size it can match. It also needs a large part of the template's bigrams, so
+texts without any of the words that those bigrams are made of are skipped.
 """
 
 from __future__ import annotations
 
 import math
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +39,29 @@ NOTICES = [
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions:",
     ),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        "GNU General Public License for more details. You should have received a copy of the GNU General Public "
+        "License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     (
         "GPL-3.0",
@@ -51,6 +78,18 @@ NOTICES = [
 ]
 
 
+COMMENT_MARKS = r"(?m)^[ \t]*(?:#+|//+|/\*+|\*+/?|--+|;+|%+|<!--+)[ \t]*|[ \t]*(?:\*+/|--+>)[ \t]*$"
+
+OPENING = 5
+"""Words of a template that tell where a copy of it begins."""
+
+
+def standard_templates() -> list[tuple[str, str]]:
+    """NOTICES and the whole texts of common licences."""
+    texts = sorted((files("platebook.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+    return [*NOTICES, *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts)]
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words of letters, digits and inner dots or hyphens, one space apart."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.\-]+(?![\p{L}\p{N}])", " ")
@@ -68,17 +107,36 @@ def bigrams(words: Column) -> Column:
 
 
 def template_sizes(templates: DataFrame, min_dice: float) -> DataFrame:
-    """license, template, grams, n_grams: every template under each bigram count it can match."""
+    """license, template, grams, fewest, most: every template and the bigram counts it can match."""
     grams = templates.select("license", "text", bigrams(F.split(normalised(F.col("text")), " ")).alias("grams"))
     size, reach = F.size("grams"), (2 - min_dice) / min_dice
     return grams.where(size > 0).select(
         "license",
         F.col("text").alias("template"),
         "grams",
-        F.explode(F.sequence(F.ceil(size / reach).cast("int"), F.floor(size * reach).cast("int"))).alias("n_grams"),
+        F.ceil(size / reach).alias("fewest"),
+        F.floor(size * reach).alias("most"),
     )
 
 
+def telling_words(templates: list[tuple[str, list[str]]], min_dice: float) -> list[str]:
+    """Words of which every passage that matches one of the (normalised text, bigrams) has at least one.
+
+    A match has at least min_dice / (2 - min_dice) of a template's bigrams.
+    The words chosen, long ones first as they are rare, are in more of them than
+    a match can lack.
+    """
+    chosen = set()
+    for normal, grams in templates:
+        spare = (1 - min_dice / (2 - min_dice)) * len(grams) + 1e-6
+        own = [set(gram.split(" ")) for gram in grams]
+        for word in sorted(set(normal.split(" ")), key=lambda word: (-len(word), word)):
+            if sum(not chosen.isdisjoint(pair) for pair in own) > spare:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def license_notices(
     docs: DataFrame,
     templates: DataFrame | None = None,
@@ -88,22 +146,49 @@ def license_notices(
 ) -> DataFrame:
     """id, license, dice, template, passage: the best match of each licence in each document.
 
-    ``templates`` has (license, text); the default is NOTICES. Documents
+    ``templates`` has (license, text); the default is
+    standard_templates(). Licences with nearly the same text, as BSD with two and
+    three clauses, can both match. Documents
     without a notice, with a null text or of one word have no row. Rows with
     the same id count as one document; ties go to the template and passage
     that sort last.
     """
-    templates = templates or docs.sparkSession.createDataFrame(NOTICES, "license string, text string")
+    templates = templates or docs.sparkSession.createDataFrame(
+        standard_templates(), "license string, text string"
+    )
     sized = template_sizes(templates, min_dice)
-    longest = templates.agg(F.max(n_words(normalised(F.col("text"))))).first()[0] or 0
-    passages = docs.select(
-        F.col(id).alias("id"),
-        F.explode_outer(
-            F.array_distinct(
-                F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(F.col(text)))
-            )
-        ).alias("passage"),
-    ).withColumn("normal", normalised(F.col("passage")))
+    normal = templates.select(normalised(F.col("text")).alias("normal"))
+    known = [tuple(row) for row in normal.select("normal", bigrams(F.split("normal", " "))).collect()]
+    longest = max((len(words.split(" ")) for words, _ in known), default=0)
+    telling = F.array(*map(F.lit, telling_words(known, min_dice))).cast("array<string>")
+    has_telling_word = F.arrays_overlap(F.split("normal", " "), telling)
+    openings = {(" ".join(words.split(" ")[:OPENING]), len(words)) for words, _ in known if words.count(" ") > 3 * OPENING}
+    copies = [
+        F.when(F.contains("normal", F.lit(words)), F.substr("normal", F.locate(words, "normal"), F.lit(length)))
+        for words, length in sorted(openings)
+    ]
+    plain = F.col("plain")
+    passages = (
+        docs.select(F.col(id).alias("id"), F.regexp_replace(text, COMMENT_MARKS, "").alias("plain"))
+        .withColumn("normal", normalised(plain))
+        .where(has_telling_word)
+        .select(
+            "id",
+            F.explode(
+                F.array_distinct(
+                    F.concat(
+                        F.split(plain, "\n"),
+                        F.split(plain, r"(?<=[.!?])\s+"),
+                        F.split(plain, r"\n\s*\n"),
+                        F.array(plain),
+                        F.array_compact(F.array(*copies).cast("array<string>")),
+                    )
+                )
+            ).alias("passage"),
+        )
+        .withColumn("normal", normalised(F.col("passage")))
+        .where(has_telling_word)
+    )
     # Repeated pairs make a bigram set smaller than its text, so words bound the set from above only.
     least = math.floor(2 / ((2 - min_dice) / min_dice))
     compared = (
@@ -111,7 +196,7 @@ def license_notices(
         .withColumn("own", bigrams(F.split("normal", " ")))
         .withColumn("n_grams", F.size("own"))
         .where(F.col("n_grams").between(1, math.ceil(longest * (2 - min_dice) / min_dice)))
-        .join(sized, "n_grams")
+        .join(F.broadcast(sized), F.col("n_grams").between(F.col("fewest"), F.col("most")))
         .withColumn("dice", 2 * F.size(F.array_intersect("own", "grams")) / (F.col("n_grams") + F.size("grams")))
         .where(F.col("dice") >= min_dice)
     )

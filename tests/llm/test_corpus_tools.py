@@ -234,6 +234,21 @@ def test_license_notices(make_docs, odd_rows):
     assert [(r.doc_id, r.license, r.dice) for r in found] == [(500, "MIT", 1.0)]
 
 
+def test_whole_licences_and_notices_within_other_text(make_docs, words_of):
+    standard = dict(licenses.standard_templates())
+    header = max((text for name, text in licenses.NOTICES if name == "Apache-2.0"), key=len).split(" ")
+    comment = "\n".join("# " + " ".join(header[i : i + 9]) + "\n#" * (i == 27) for i in range(0, len(header), 9))
+    texts = {
+        "Apache-2.0": f"{comment}\n\nimport os\n{words_of(1)}",
+        "MIT": "Copyright 2020 Example Authors. Released under the MIT License. All rights reserved.",
+        **{name: f"{words_of(2)}\n\n{standard[name]}\n{words_of(3)}" for name in ("BSD-3-Clause", "ISC", "MPL-2.0")},
+    }
+    docs = make_docs([(i, text, None, None) for i, text in enumerate([*texts.values(), " ".join(standard["MIT"].split())])])
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()}
+    assert found >= {*enumerate(texts), (5, "MIT")}
+    assert found <= {*enumerate(texts), (5, "MIT"), (2, "BSD-2-Clause")}
+
+
 def test_languages_of_held_out_texts(make_docs, odd_rows):
     common = {"en": "the of and to in that is was he for it with", "fr": "le de un et la en les des que dans pour qui"}
     rng = np.random.default_rng(0)
