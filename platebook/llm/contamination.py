@@ -145,7 +145,11 @@ def contaminated(
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that hold no window of any item."""
+    """The documents that share no WINDOW words in a row with any item.
+
+    Items shorter than that are common phrases as often as leaks, so they drop nothing.
+    """
+    items = items.where(F.size(word_hashes(F.col("text"))) >= WINDOW)
     return contaminated(docs, items, text).where("n_hit = 0").select("row.*")
 
 

@@ -225,7 +225,9 @@ def test_contamination_counts_words_in_shared_windows(spark, make_docs, odd_rows
     assert (found[400].n_words, found[400].n_hit, found[400].items) == (14, 12, ["1"])
     assert (found[401].n_hit, found[401].items) == (4, ["2"])
     assert sum(r.n_hit for r in found.values()) == 16
-    assert contamination.without_contaminated(docs, items).columns == docs.columns
+    left = contamination.without_contaminated(docs, items)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.where("doc_id >= 400").collect()} == {401, 402}, "a short item drops nothing"
 
 
 def test_license_notices(make_docs, odd_rows):
