@@ -22,8 +22,11 @@ from platebook.llm import tables
 LEVELS = 10
 """Levels built at a time, from blocks of 1,024 neighbouring nodes."""
 
-STEPS = "array<struct<left: boolean, digest: string>>"
-"""A proof: for each level the sibling and whether it stands on the left; an only child has none."""
+STEPS = "array<struct<left: boolean, digest: binary>>"
+"""A proof: for each level the sibling and whether it stands on the left; an only child has none.
+
+Digests are bytes while they are sorted and joined, and text before and after.
+"""
 
 
 def digest(text: Column) -> Column:
@@ -41,6 +44,10 @@ def leaf_digest(*fields: Column | str) -> Column:
     return digest(F.concat(*map(framed, fields)))
 
 
+def as_text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
 def folded(leaf: Column, proof: Column) -> Column:
     """The root that ``leaf`` leads to with the siblings of ``proof``."""
 
@@ -76,9 +83,12 @@ def placed(leaves: DataFrame, order: list[str]) -> DataFrame:
 def parents(nodes: Column) -> Column:
     """The digests one level up: of every two neighbours, or of the last one alone."""
     pairs = F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / 2).cast("int"))
-    return F.transform(
-        pairs, lambda i: digest(F.concat(F.get(nodes, 2 * i), F.coalesce(F.get(nodes, 2 * i + 1), F.lit(""))))
-    )
+
+    def parent(i: Column) -> Column:
+        second = F.coalesce(as_text(F.get(nodes, 2 * i + 1)), F.lit(""))
+        return F.unhex(digest(F.concat(as_text(F.get(nodes, 2 * i)), second)))
+
+    return F.transform(pairs, parent)
 
 
 def blocks(nodes: DataFrame, base: int) -> DataFrame:
@@ -168,7 +178,7 @@ def trees(leaves: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
 def manifest(rows: DataFrame, group: str, id: str, leaf: str) -> DataFrame:
     """row, subroot, root, proof: every row with its group's root, the dataset's root and its proof.
 
-    ``leaf`` holds the row's digest. Within a group, rows ascend by ``id``,
+    ``leaf`` holds the row's digest as hexadecimal text. Within a group, rows ascend by ``id``,
     null first, then by digest, so equal rows get different places but one
     leaf. Groups ascend by the text of ``group``, null first, and null is a group of
     its own. A group of one row has that leaf as its root, and a dataset of one
@@ -177,11 +187,16 @@ def manifest(rows: DataFrame, group: str, id: str, leaf: str) -> DataFrame:
     """
     part = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(
-        F.struct("*").alias("row"), part.alias("part"), F.col(id).alias("id"), F.col(leaf).alias("digest")
+        F.struct("*").alias("row"), part.alias("part"), F.col(id).alias("id"), F.unhex(leaf).alias("digest")
     )
     inner, subroots = trees(leaves, ["id", "digest"])
     groups, roots = trees(subroots.select(F.lit("").alias("part"), F.col("part").alias("group"), "digest"), ["group"])
     upper = groups.join(roots.select("part", F.col("digest").alias("root")), "part").select(
         F.col("group").alias("part"), F.col("digest").alias("subroot"), "root", F.col("proof").alias("rest")
     )
-    return inner.join(upper, "part").select("row", "subroot", "root", F.concat("proof", "rest").alias("proof"))
+    proof = F.transform(
+        F.concat("proof", "rest"), lambda step: F.struct(step["left"], as_text(step["digest"]).alias("digest"))
+    )
+    return inner.join(upper, "part").select(
+        "row", as_text(F.col("subroot")).alias("subroot"), as_text(F.col("root")).alias("root"), proof.alias("proof")
+    )

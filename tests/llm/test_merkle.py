@@ -51,8 +51,8 @@ def test_every_row_has_the_roots_and_proof_of_its_tree(spark, monkeypatch, level
 
 
 def test_manifests_of_one_row_and_of_none(spark):
-    table = spark.createDataFrame([(1, None, "d")], "id long, lang string, digest string")
-    assert merkle.manifest(table, "lang", "id", "digest").select("subroot", "root", "proof").collect() == [("d", "d", [])]
+    table = spark.createDataFrame([(1, None, "0d")], "id long, lang string, digest string")
+    assert merkle.manifest(table, "lang", "id", "digest").select("subroot", "root", "proof").collect() == [("0d", "0d", [])]
     assert merkle.manifest(table.where("id = 2"), "lang", "id", "digest").collect() == []
 
 
