@@ -20,7 +20,6 @@ WINDOW = 10
 GRAM = 5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 """Digits, letters and everything beyond ASCII; applied to lower-case text."""
-BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -28,7 +27,8 @@ def lower_ascii(text: Column) -> Column:
 
 
 def word_hashes(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(lower_ascii(text), BREAK), ""), lambda word: F.xxhash64(word))
+    words = F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def runs(hashes: Column, length: int) -> Column:
@@ -126,11 +126,12 @@ def contaminated(
 ) -> DataFrame:
     """row, n_words, n_hit, items: every document with the items it holds a window of.
 
+    ``row`` has the document's columns but for the text, which stays where it is.
     A null or empty text has no words and no hits; an item without words or
     an empty item table matches nothing. Repeated rows get the same result.
     """
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*[c for c in docs.columns if c != text]).alias("row"),
         tables.text_key(F.col(text)).alias("page"),
         F.regexp_count(lower_ascii(F.col(text)), F.lit(WORD)).cast("long").alias("n_words"),
     )
@@ -149,8 +150,11 @@ def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text")
 
     Items shorter than that are common phrases as often as leaks, so they drop nothing.
     """
-    items = items.where(F.size(word_hashes(F.col("text"))) >= WINDOW)
-    return contaminated(docs, items, text).where("n_hit = 0").select("row.*")
+    items = items.where(F.size(word_hashes(F.col("text"))) >= WINDOW).select("item_id", "text")
+    texts = docs.select(tables.text_key(F.col(text)).alias("page"), F.col(text).alias("text"))
+    hits = tables.saved(hits_by_text(texts, items).select("page"), "contaminated-pages")
+    rows = docs.select(F.struct("*").alias("row"), tables.text_key(F.col(text)).alias("page"))
+    return rows.join(hits, "page", "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ it is rejected when it lies farther from there than training texts do.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from platebook.llm import tables
 DIMENSIONS = 1 << 13
 BYTES_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 256
-LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
 """Turns ASCII digits, signs and white space into spaces."""
 UNDETERMINED = "und"
@@ -157,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}, index=range(len(texts)))
-        known = [i for i, own in enumerate(texts) if shared.value and own and LETTER.search(own)]
+        known = [i for i, own in enumerate(texts) if shared.value and own and any(map(str.isalpha, own))]
         langs, scores, accepted = [], [], []
         for at in range(0, len(known), TEXTS_AT_ONCE):
             found = shared.value.predict([texts.iloc[i] for i in known[at : at + TEXTS_AT_ONCE]])

@@ -163,8 +163,12 @@ def license_notices(
     telling = F.array(*map(F.lit, telling_words(known, min_dice))).cast("array<string>")
     has_telling_word = F.arrays_overlap(F.split("normal", " "), telling)
     openings = {(" ".join(words.split(" ")[:OPENING]), len(words)) for words, _ in known if words.count(" ") > 3 * OPENING}
+    # The lookahead takes the text after every occurrence, overlapping ones included.
     copies = [
-        F.when(F.contains("normal", F.lit(words)), F.substr("normal", F.locate(words, "normal"), F.lit(length)))
+        F.when(
+            F.contains("normal", F.lit(words)),
+            F.regexp_extract_all("normal", F.lit(rf"(?=(\Q{words}\E.{{0,{length - len(words)}}}))"), F.lit(1)),
+        )
         for words, length in sorted(openings)
     ]
     plain = F.col("plain")
@@ -181,7 +185,7 @@ def license_notices(
                         F.split(plain, r"(?<=[.!?])\s+"),
                         F.split(plain, r"\n\s*\n"),
                         F.array(plain),
-                        F.array_compact(F.array(*copies).cast("array<string>")),
+                        F.flatten(F.array_compact(F.array(*copies).cast("array<array<string>>"))),
                     )
                 )
             ).alias("passage"),

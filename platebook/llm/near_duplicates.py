@@ -235,12 +235,14 @@ def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
 def grouped(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """row, class_id, class_size: every document with the smallest id of its group.
 
+    ``row`` has the document's columns but for the text, which no join moves.
     Equal texts are one group; null and empty texts are equal. A text without
     similar ones is a group of its own. ``class_id`` is null if no document
     of the group has an id.
     """
-    rows = docs.select(F.struct("*").alias("row"), tables.text_key(F.col(text)).alias("node"))
-    texts = rows.select("node", F.coalesce(F.col("row")[text], F.lit("")).alias("text"))
+    node = tables.text_key(F.col(text)).alias("node")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("row"), node)
+    texts = docs.select(node, F.coalesce(text, F.lit("")).alias("text"))
     labelled = rows.join(text_groups(texts, threshold), "node", "left").select(
         "row", F.coalesce("label", "node").alias("label")
     )
@@ -251,9 +253,24 @@ def grouped(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold:
 
 
 def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
-    """The documents without near-duplicates: of each group, a row with the smallest id."""
-    first = grouped(docs, id, text, threshold).where(F.col("row")[id].eqNullSafe(F.col("class_id")))
-    return first.dropDuplicates(["label"]).select("row.*")
+    """The documents without near-duplicates: of each group, the row with the smallest id.
+
+    If several rows of a group have that id, one with the smallest text key stays.
+    """
+    node = tables.text_key(F.col(text)).alias("node")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node")).alias("first")
+    labels = text_groups(docs.select(node, F.coalesce(text, F.lit("")).alias("text")), threshold)
+    winners = (
+        docs.select(F.col(id).alias("id"), node)
+        .join(labels, "node", "left")
+        .groupBy(F.coalesce("label", "node"))
+        .agg(first)
+        .select(F.xxhash64("first.id", "first.node").alias("key"), F.col("first.node").alias("winner"))
+    )
+    # The rows of one text have different keys, so a text with many copies does not end up in one task.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id, node).alias("key"), node)
+    kept = rows.join(tables.saved(winners, "kept-documents"), "key").where(F.col("node") == F.col("winner"))
+    return kept.dropDuplicates(["key", "node"]).select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

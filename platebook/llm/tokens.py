@@ -4,7 +4,8 @@ A byte-level BPE vocabulary never merges across the start of a word, so equal
 words have equal ids wherever they stand. Each batch therefore encodes every
 distinct word once and copies its ids to all its places. Texts with unusual
 white space, where the word boundaries depend on the context, are encoded
-whole.
+whole, and so are texts with the name of a special token, which stands for that
+token.
 """
 
 from __future__ import annotations
@@ -36,14 +37,11 @@ def read_definition(tokenizer_file: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer of the ``tokenizers`` library.
-
-    Strings of special tokens inside a text are ordinary text.
-    """
+    """Encodes texts with a byte-level BPE tokenizer of the ``tokenizers`` library."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         # Each character of a vocabulary entry stands for one byte.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -59,6 +57,8 @@ class WordEncoder:
         if len(texts) == 0:
             return
         whole = pc.match_substring_regex(texts, f"{BLANK}{{3}}|{BLANK}{{2}}\\z")
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
         chunks = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         offsets = chunks.offsets.to_numpy()
         words = chunks.flatten().dictionary_encode()

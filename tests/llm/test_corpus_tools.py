@@ -25,13 +25,11 @@ from platebook.llm import (
 
 
 def tokens_of(tokenizer_file, text):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    return [*Tokenizer.from_file(tokenizer_file).encode(text or "", add_special_tokens=False).ids, 2]
 
 
 def test_tokens_survive_the_round_trip(spark, make_docs, odd_rows, tokenizer_file, tmp_path):
-    spaces = ["a  b", "a   b", " a\n\n b ", "x\n\n\ny", "tail  ", "tab\t c", "  no break", "<|endoftext|> 12,5 it's"]
+    spaces = ["a  b", "a   b", " a\n\n b ", "x\n\n\ny", "tail  ", "tab\t c", "  no break", "<|endoftext|> 12,5 it's", "a<|endoftext|>b <|endoftext|>"]
     docs = make_docs([*odd_rows, *[(20 + i, text, None, None) for i, text in enumerate(spaces)]])
     path = str(tmp_path / "tokens")
     token_files.write_tokens(docs, path, tokenizer_file, end_id=2)
@@ -251,6 +249,14 @@ def test_whole_licences_and_notices_within_other_text(make_docs, words_of):
     assert found <= {*enumerate(texts), (5, "MIT"), (2, "BSD-2-Clause")}
 
 
+def test_a_licence_after_a_quoted_opening_is_found(make_docs, words_of):
+    licence = " ".join(dict(licenses.standard_templates())["MIT"].split())
+    opening = " ".join(licence.split()[:12])
+    texts = [f"{words_of(1)} {opening} {words_of(2)} {opening} {words_of(3)} {licence} {words_of(4)}", f"{words_of(5)} {opening}"]
+    found = licenses.license_notices(make_docs([(i, text, None, None) for i, text in enumerate(texts)])).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(0, "MIT")]
+
+
 def test_languages_of_held_out_texts(make_docs, odd_rows):
     common = {"en": "the of and to in that is was he for it with", "fr": "le de un et la en les des que dans pour qui"}
     rng = np.random.default_rng(0)
@@ -258,7 +264,9 @@ def test_languages_of_held_out_texts(make_docs, odd_rows):
     model = language.train(make_docs(texts[:80]))
     found = language.identify(make_docs([*texts[80:], *odd_rows]), model).collect()
     assert all(r.lang_pred == r.row.lang for r in found[:40])
-    assert {r.lang_pred for r in found if not re.search(r"[^\W\d_]", r.row.text or "")} == {"und"}
+    assert {r.lang_pred for r in found if not any(map(str.isalpha, r.row.text or ""))} == {"und"}
+    signs = language.identify(make_docs([(i, text, None, None) for i, text in enumerate(["½", "² 7", "Ⅷ", "_"])]), model)
+    assert {r.lang_pred for r in signs.collect()} == {"und"}, "numbers are not letters"
     assert language.train(make_docs([])) is None
     assert language.identify(make_docs(texts[:1]), None).first().lang_pred == "und"
 
