@@ -13,12 +13,15 @@ from platebook.operators import (
     approx,
     breakdowns,
     delivery,
+    dishes,
     graph,
     habits,
     ledger,
     models,
     pooled,
+    profiles,
     quality,
+    recommendations,
     restaurants,
     sampling,
     spending,
@@ -180,6 +183,15 @@ def restaurant_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.restaurant_entity_groups(T.restaurant_names(spark, data_dir))
 
 
+def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the model eagerly; returns ten untried restaurants per account."""
+    return recommendations.restaurant_recommendations(T.order_lines(spark, data_dir))
+
+
+def dishes_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dishes.dishes_ordered_together(T.order_lines(spark, data_dir))
+
+
 # Delivery -----------------------------------------------------------------
 
 def _latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +330,12 @@ def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_lines_typed(T.order_lines(spark, data_dir))
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, columns and types of the seven tables, and how complete and varied each column is."""
+    names = (T.ORDER_LINES, T.RESTAURANT_NAMES, T.TRIPS, T.EXPORTS, T.UPLOAD_LINES, T.STOP_WORDS, T.EXCHANGE_RATES)
+    return profiles.profiles_of_tables({name: T.read_table(spark, data_dir, name) for name in names})
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(T.order_lines(spark, data_dir))
 
