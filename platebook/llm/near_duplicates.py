@@ -258,19 +258,25 @@ def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", t
     If several rows of a group have that id, one with the smallest text key stays.
     """
     node = tables.text_key(F.col(text)).alias("node")
-    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node")).alias("first")
     labels = text_groups(docs.select(node, F.coalesce(text, F.lit("")).alias("text")), threshold)
-    winners = (
-        docs.select(F.col(id).alias("id"), node)
-        .join(labels, "node", "left")
-        .groupBy(F.coalesce("label", "node"))
-        .agg(first)
-        .select(F.xxhash64("first.id", "first.node").alias("key"), F.col("first.node").alias("winner"))
+    # Ids and text keys tell which documents go. The texts only meet the list of those, the smaller part.
+    pair = [F.xxhash64(id, node).alias("key"), node]
+    members = docs.select(F.col(id).alias("id"), *pair).groupBy("id", "key", "node").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node", "key")).alias("first")
+    winners = members.join(labels, "node", "left").groupBy(F.coalesce("label", "node")).agg(first)
+    winners = winners.select("first.key", "first.node", F.lit(True).alias("won"))
+    others = tables.saved(
+        members.join(winners, ["key", "node"], "left")
+        .where("won IS NULL OR rows > 1")
+        .select("key", "node", F.coalesce("won", F.lit(False)).alias("won")),
+        "other-documents",
     )
-    # The rows of one text have different keys, so a text with many copies does not end up in one task.
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id, node).alias("key"), node)
-    kept = rows.join(tables.saved(winners, "kept-documents"), "key").where(F.col("node") == F.col("winner"))
-    return kept.dropDuplicates(["key", "node"]).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *pair)
+    kept = rows.join(others, ["key", "node"], "left_anti")
+    repeated = others.where("won")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, ["key", "node"], "left_semi").dropDuplicates(["key", "node"]))
+    return kept.select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
