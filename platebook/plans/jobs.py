@@ -7,6 +7,8 @@ an action or writes the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.operators import (
@@ -401,29 +403,37 @@ def export_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, "orders", runs=RESUME_RUNS)
 
 
+def _fresh_table(folder: str) -> str:
+    """A table name as new as the work folder that will hold its files."""
+    return os.path.basename(folder).replace("-", "_")
+
+
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the export table and the ingested uploads into a fresh curated table."""
     exports = T.exports(spark, data_dir)
     ingested = export_ingest(spark, data_dir).drop("file_id", "line_no")
-    table = fresh_work_dir(spark, "curated-orders")
+    folder = fresh_work_dir(spark, "curated-orders")
+    table = _fresh_table(folder)
     lines = T.order_lines(spark, data_dir)
-    merge.merge_latest_exports(spark, table, lines, exports)
-    merge.merge_latest_exports(spark, table, ingested.select(*lines.columns), exports)
+    merge.merge_latest_exports(spark, table, folder, lines, exports)
+    merge.merge_latest_exports(spark, table, folder, ingested.select(*lines.columns), exports)
     return merge.read_curated(spark, table)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes every chart table in a fresh folder; returns the spending tiles written."""
-    out = fresh_work_dir(spark, "dashboards")
+    folder = fresh_work_dir(spark, "dashboards")
+    prefix = _fresh_table(folder)
     merge.refresh_dashboards(
         spark,
-        out,
+        prefix,
+        folder,
         T.order_lines(spark, data_dir),
         T.restaurant_names(spark, data_dir),
         T.trips(spark, data_dir),
         T.stop_words(spark, data_dir),
     )
-    return merge.read_curated(spark, f"{out}/spending_tiles")
+    return merge.read_curated(spark, f"{prefix}_spending_tiles")
 
 
 # Streaming ----------------------------------------------------------------

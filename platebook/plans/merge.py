@@ -1,125 +1,119 @@
 """Keep curated tables current: latest-export upsert and chart refresh.
 
-Layout of a curated table::
-
-    <table>/data/<merge>/_bucket=<n>/   Parquet files, never changed once written
-    <table>/manifests/<version>.json    the folder that holds each bucket
-
-Rows are placed by a hash bucket of their key (``account_id`` or
-``export_id``). A merge reads only the buckets that its keys fall into, writes
-them anew and commits one manifest. Readers follow the newest manifest, so they
-see all of a merge or nothing of it, and a stopped merge changes nothing.
-Merging the same input twice leaves the rows unchanged. One job at a time may
-merge into a table; a second one fails when it commits. Folders of earlier
-versions stay for readers that still use them.
+A curated table is an ordinary Parquet table of the session's catalog,
+partitioned by ``_bucket``, a hash of its key (``account_id`` or ``export_id``).
+A merge reads only the partitions that its keys fall into, writes their rows to
+a new folder and then points each partition to its new files. All rows of a key
+lie in one partition, so they change in one step, and files that readers may
+still use are never touched. A merge that stops halfway is completed by running
+it again: merging the same input twice leaves the rows unchanged. One job at a
+time may merge into a table.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platebook.operators import habits, restaurants, spending
 from platebook.operators.delivery import delivery_by_distance, delivery_time_chart
 from platebook.operators.vocabulary import favorite_products_cloud
-from platebook.plans.commits import bytes_below, commit_file, committed_text, names_in
+from platebook.plans.commits import names_in
 from platebook.session import checkpoint_dir
 
-FIRST_BUCKETS = 64
-"""Hash buckets of a new table."""
-
-BUCKET_BYTES = 1 << 30
-"""A merge deals a table to more buckets once they hold twice this on average."""
+BUCKETS = 64
+"""Partitions of a new table, unless its first merge names another number."""
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _manifest(spark: SparkSession, table_dir: str) -> dict | None:
-    """The newest version: its number, buckets, schema, and each bucket's folder and bytes."""
-    folder = os.path.join(table_dir, "manifests")
-    versions = [name for name in names_in(spark, folder) if name.endswith(".json") and name[0].isdigit()]
-    return json.loads(committed_text(spark, folder, versions[-1])) if versions else None
-
-
-def _rows(spark: SparkSession, table_dir: str, manifest: dict, buckets: Collection[int] | None) -> DataFrame:
-    folders = [
-        os.path.join(table_dir, folder)
-        for bucket, (folder, _) in manifest["live"].items()
-        if buckets is None or int(bucket) in buckets
-    ]
-    schema = StructType.fromJson(manifest["schema"])
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    return int(spark.sql(f"SHOW TBLPROPERTIES {table} ('buckets')").first()["value"])
 
 
-def _buckets_of(keys: DataFrame, key: str, buckets: int) -> set[int]:
-    return {row[0] for row in keys.select(bucket_of(key, buckets)).distinct().collect()}
+def _touched(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """The buckets that hold ``keys``, one number each."""
+    return sorted(row[0] for row in keys.select(bucket_of(key, buckets)).distinct().collect())
 
 
-def read_curated(spark: SparkSession, table_dir: str, keys: DataFrame | None = None) -> DataFrame | None:
+def read_curated(spark: SparkSession, table: str, keys: DataFrame | None = None) -> DataFrame | None:
     """The table's rows, or None before its first merge.
 
-    With ``keys``, a table of one column, only the buckets that hold them are read.
+    With ``keys``, a table of one column, only the partitions that hold them are read.
     """
-    manifest = _manifest(spark, table_dir)
-    if manifest is None:
+    if not spark.catalog.tableExists(table):
         return None
-    touched = None if keys is None else _buckets_of(keys, keys.columns[0], manifest["buckets"])
-    return _rows(spark, table_dir, manifest, touched)
+    rows = spark.table(table)
+    if keys is not None:
+        rows = rows.where(F.col("_bucket").isin(_touched(keys, keys.columns[0], _bucket_count(spark, table))))
+    return rows.drop("_bucket")
+
+
+def _point_to(spark: SparkSession, table: str, written: str, touched: list[int]) -> None:
+    """Let each touched partition show its files in ``written``, or vanish if it has none."""
+
+    def location(name: str) -> str:
+        path = os.path.join(written, name).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{path}'"
+
+    filled = set(names_in(spark, written))
+    present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = []
+    for bucket in touched:
+        name, partition = f"_bucket={bucket}", f"PARTITION (_bucket = {bucket})"
+        if name in filled and name in present:
+            spark.sql(f"ALTER TABLE {table} {partition} SET {location(name)}")
+        elif name in filled:
+            added.append(f"{partition} {location(name)}")
+        elif name in present:
+            # The table is external: only the catalog's entry goes.
+            spark.sql(f"ALTER TABLE {table} DROP {partition}")
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
 
 
 def replace_keys(
     spark: SparkSession,
-    table_dir: str,
+    table: str,
+    folder: str,
     new_rows: DataFrame,
     key: str,
     replaced_keys: DataFrame | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
-    """Make ``table_dir`` hold ``new_rows`` for every key in ``replaced_keys``.
+    """Make ``table`` hold ``new_rows`` for every key in ``replaced_keys``.
 
     A replaced key without new rows disappears; other keys keep their rows.
-    ``replaced_keys`` defaults to the keys present in ``new_rows``.
+    ``replaced_keys`` defaults to the keys present in ``new_rows``. New files go
+    below ``folder``. The first merge creates the table with ``buckets``
+    partitions; a gigabyte each is a good size.
     """
-    now = _manifest(spark, table_dir) or {"version": 0, "buckets": FIRST_BUCKETS, "live": {}}
+    if not spark.catalog.tableExists(table):
+        empty = spark.createDataFrame([], new_rows.schema).withColumn("_bucket", F.lit(0))
+        writer = empty.writeTo(table).using("parquet").partitionedBy("_bucket")
+        writer.tableProperty("buckets", str(buckets)).option("path", os.path.join(folder, "table")).create()
+    buckets = _bucket_count(spark, table)
     keys = (new_rows if replaced_keys is None else replaced_keys).select(key).distinct()
-    buckets, size = now["buckets"], sum(held for _, held in now["live"].values())
-    if size > 2 * BUCKET_BYTES * buckets:
-        while size > BUCKET_BYTES * buckets // 2:
-            buckets *= 2
-        touched = {int(bucket) for bucket in now["live"]}
-    else:
-        touched = _buckets_of(keys, key, buckets)
-    rows = new_rows
-    if now["live"]:
-        replaced = keys.select(F.col(key).alias("_replaced"))
-        kept = _rows(spark, table_dir, now, touched).join(
-            replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti"
-        )
-        rows = new_rows.unionByName(kept)
-
-    data = os.path.join("data", uuid.uuid4().hex)
+    touched = _touched(keys, key, buckets)
+    replaced = keys.select(F.col(key).alias("_replaced"))
+    kept = spark.table(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
+    kept = kept.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti")
+    written = os.path.join(folder, f"merge-{uuid.uuid4().hex}")
     (
         # Rows of one bucket go to few tasks, so a bucket is a few files, not one per task;
         # adaptive execution still splits a bucket that holds a large share of the rows.
-        rows.withColumn("_bucket", bucket_of(key, buckets))
+        new_rows.unionByName(kept)
+        .withColumn("_bucket", bucket_of(key, buckets))
         .hint("rebalance", "_bucket")
         .write.partitionBy("_bucket")
-        .parquet(os.path.join(table_dir, data))
+        .parquet(written)
     )
-    written = [n for n in names_in(spark, os.path.join(table_dir, data)) if n.startswith("_bucket=")]
-    mean = bytes_below(spark, os.path.join(table_dir, data)) // max(1, len(written))
-    live = {bucket: held for bucket, held in now["live"].items() if int(bucket) not in touched}
-    live |= {name.split("=")[1]: [os.path.join(data, name), mean] for name in written}
-    version = now["version"] + 1
-    manifest = {"version": version, "buckets": buckets, "schema": new_rows.schema.jsonValue(), "live": live}
-    commit_file(spark, os.path.join(table_dir, "manifests"), f"{version:012d}.json", json.dumps(manifest))
+    _point_to(spark, table, written, touched)
 
 
 def latest_export_rows(
@@ -150,12 +144,12 @@ def latest_export_rows(
 
 
 def merge_latest_exports(
-    spark: SparkSession, table_dir: str, incoming: DataFrame, exports: DataFrame
+    spark: SparkSession, table: str, folder: str, incoming: DataFrame, exports: DataFrame
 ) -> None:
     """Upsert order rows so each account keeps only the rows of its newest export."""
-    curated = read_curated(spark, table_dir, keys=incoming.select("account_id"))
+    curated = read_curated(spark, table, keys=incoming.select("account_id"))
     rows, touched = latest_export_rows(curated, incoming, exports)
-    replace_keys(spark, table_dir, rows, "account_id", replaced_keys=touched)
+    replace_keys(spark, table, folder, rows, "account_id", replaced_keys=touched)
 
 
 # Dashboard refresh --------------------------------------------------------
@@ -188,7 +182,8 @@ CHART_TABLES = (
 
 def refresh_dashboards(
     spark: SparkSession,
-    out_dir: str,
+    prefix: str,
+    folder: str,
     lines: DataFrame,
     names: DataFrame,
     trips: DataFrame,
@@ -196,11 +191,11 @@ def refresh_dashboards(
 ) -> DataFrame:
     """Recompute and write the chart tables of every new or changed export.
 
+    The tables are named ``<prefix>_<chart>`` and keep their files below ``folder``.
     Returns export_id, fingerprint of the exports refreshed by this call.
     """
-    prints_dir = os.path.join(out_dir, "_fingerprints")
     prints = export_fingerprints(lines, names, trips)
-    known = read_curated(spark, prints_dir)
+    known = read_curated(spark, f"{prefix}_fingerprints")
     changed = prints if known is None else prints.join(known, ["export_id", "fingerprint"], "left_anti")
     checkpoint_dir(spark)
     changed = changed.checkpoint(eager=True)
@@ -221,7 +216,7 @@ def refresh_dashboards(
         "favorite_restaurants_chart": restaurants.favorite_restaurants_chart(sel_names),
         "favorite_products_cloud": favorite_products_cloud(sel_lines, stop_words),
     }
-    for name, df in charts.items():
-        replace_keys(spark, os.path.join(out_dir, name), df, "export_id", replaced_keys=ids)
-    replace_keys(spark, prints_dir, changed, "export_id")
+    # Fingerprints come last, so a refresh that stopped is done again.
+    for name, df in (charts | {"fingerprints": changed}).items():
+        replace_keys(spark, f"{prefix}_{name}", os.path.join(folder, name), df, "export_id", replaced_keys=ids)
     return changed

@@ -1,6 +1,6 @@
 """Latest-export upsert and incremental dashboard refresh."""
 
-import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from platebook.plans import merge
 from platebook.sources import tables as T
 
 
+def new_table():
+    return f"t_{uuid.uuid4().hex}"
+
+
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -19,12 +23,12 @@ def same(a, b):
 def test_upsert_keeps_only_newest_export_and_is_idempotent(spark, scratch):
     folder = data_dir("sf0.01")
     lines, exports = T.order_lines(spark, folder), T.exports(spark, folder)
-    table = os.path.join(scratch, "curated")
+    table = new_table()
     old = lines.where(F.col("exported_at") < "2021-01-01")
-    merge.merge_latest_exports(spark, table, old, exports)
-    merge.merge_latest_exports(spark, table, lines, exports)
+    merge.merge_latest_exports(spark, table, scratch, old, exports)
+    merge.merge_latest_exports(spark, table, scratch, lines, exports)
     once = merge.read_curated(spark, table).checkpoint()
-    merge.merge_latest_exports(spark, table, lines, exports)
+    merge.merge_latest_exports(spark, table, scratch, lines, exports)
     twice = merge.read_curated(spark, table)
     want = rows_of_latest_exports(lines, exports)
     assert same(once, want)
@@ -41,16 +45,16 @@ def test_refresh_writes_only_new_or_changed_exports(spark, scratch):
         T.trips(spark, folder),
         T.stop_words(spark, folder),
     )
-    out = os.path.join(scratch, "dash")
-    first = merge.refresh_dashboards(spark, out, lines, names, trips, stops).count()
+    prefix = new_table()
+    first = merge.refresh_dashboards(spark, prefix, scratch, lines, names, trips, stops).count()
     assert first == lines.select("export_id").union(names.select("export_id")).union(trips.select("export_id")).distinct().count()
-    assert merge.refresh_dashboards(spark, out, lines, names, trips, stops).count() == 0
+    assert merge.refresh_dashboards(spark, prefix, scratch, lines, names, trips, stops).count() == 0
     one = lines.agg(F.min("export_id")).first()[0]
     changed = lines.where(~((F.col("export_id") == one) & (F.col("order_price").isNull())))
     changed = changed.unionByName(lines.where(F.col("export_id") == one).limit(1))
-    refreshed = merge.refresh_dashboards(spark, out, changed, names, trips, stops).collect()
+    refreshed = merge.refresh_dashboards(spark, prefix, scratch, changed, names, trips, stops).collect()
     assert [r["export_id"] for r in refreshed] == [one]
-    tiles = merge.read_curated(spark, os.path.join(out, "spending_tiles"))
+    tiles = merge.read_curated(spark, f"{prefix}_spending_tiles")
     assert same(tiles, spending.spending_dashboard(changed))
 
 
@@ -58,42 +62,45 @@ def rows_of(spark, table):
     return sorted(tuple(row) for row in merge.read_curated(spark, table).collect())
 
 
-def test_a_merge_shows_whole_or_not_at_all(spark, scratch, monkeypatch):
-    table = os.path.join(scratch, "t")
+def test_a_merge_that_stops_changes_nothing_and_can_run_again(spark, scratch, monkeypatch):
+    table = new_table()
     before = [(k, f"old {k}") for k in range(200)]
-    merge.replace_keys(spark, table, spark.createDataFrame(before, "k long, v string"), "k")
+    merge.replace_keys(spark, table, scratch, spark.createDataFrame(before, "k long, v string"), "k")
     changed = spark.createDataFrame([(k, f"new {k}") for k in range(100)], "k long, v string")
 
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(merge, "commit_file", stop)
+        patched.setattr(merge, "_point_to", stop)
         with pytest.raises(KeyboardInterrupt):
-            merge.replace_keys(spark, table, changed, "k")
+            merge.replace_keys(spark, table, scratch, changed, "k")
     assert rows_of(spark, table) == before
-    merge.replace_keys(spark, table, changed, "k")
+    merge.replace_keys(spark, table, scratch, changed, "k")
     assert rows_of(spark, table) == [(k, f"{'new' if k < 100 else 'old'} {k}") for k in range(200)]
 
 
 def test_keys_can_lose_all_rows(spark, scratch):
-    table = os.path.join(scratch, "t")
+    table = new_table()
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string")
-    merge.replace_keys(spark, table, rows, "k")
-    merge.replace_keys(spark, table, rows.limit(0), "k", replaced_keys=rows.where("k = 1"))
+    merge.replace_keys(spark, table, scratch, rows, "k")
+    merge.replace_keys(spark, table, scratch, rows.limit(0), "k", replaced_keys=rows.where("k = 1"))
     assert sorted(r.v for r in merge.read_curated(spark, table).collect()) == ["b", "c"]
-    merge.replace_keys(spark, table, rows.limit(0), "k", replaced_keys=rows)
+    merge.replace_keys(spark, table, scratch, rows.limit(0), "k", replaced_keys=rows)
     assert rows_of(spark, table) == []
-    merge.replace_keys(spark, table, rows.where("k = 2"), "k")
+    merge.replace_keys(spark, table, scratch, rows.where("k = 2"), "k")
     assert rows_of(spark, table) == [(2, "b")]
 
 
-def test_a_grown_table_gets_more_buckets(spark, scratch, monkeypatch):
-    table = os.path.join(scratch, "t")
-    merge.replace_keys(spark, table, spark.range(500).withColumnRenamed("id", "k"), "k")
-    monkeypatch.setattr(merge, "BUCKET_BYTES", 200)
-    merge.replace_keys(spark, table, spark.range(500, 501).withColumnRenamed("id", "k"), "k")
-    assert merge._manifest(spark, table)["buckets"] > merge.FIRST_BUCKETS
+def test_a_merge_leaves_other_partitions_and_old_files(spark, scratch):
+    table = new_table()
+    merge.replace_keys(spark, table, scratch, spark.range(500).withColumnRenamed("id", "k"), "k", buckets=8)
+    before = set(spark.table(table).inputFiles())
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 8
+    merge.replace_keys(spark, table, scratch, spark.range(500, 501).withColumnRenamed("id", "k"), "k")
+    after = set(spark.table(table).inputFiles())
+    assert len({f.split("/")[-2] for f in before - after}) == 1
+    assert spark.read.parquet(*before).count() == 500
     assert rows_of(spark, table) == [(k,) for k in range(501)]
 
 
