@@ -36,7 +36,7 @@ def favorites_of_counts(counts: DataFrame, n: int = 20) -> DataFrame:
     return top.select("export_id", "rank", "restaurant_name", "order_count")
 
 
-def _most_frequent_name(names: DataFrame, keys: list[str]) -> DataFrame:
+def most_frequent_name(names: DataFrame, keys: list[str]) -> DataFrame:
     """keys + name, name_rows: the most frequent usable name, ties to the smallest."""
     counts = (
         names.where(is_usable_name("restaurant_name"))
@@ -66,7 +66,7 @@ def spend_by_restaurant(lines: DataFrame, names: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum(amount("order_price")).alias("total"),
     )
-    named = _most_frequent_name(names, ["export_id", "restaurant_id"])
+    named = most_frequent_name(names, ["export_id", "restaurant_id"])
     joined = per_restaurant.join(
         named.select("export_id", "restaurant_id", F.col("name").alias("restaurant_name")),
         ["export_id", "restaurant_id"],
@@ -80,7 +80,7 @@ def spend_by_restaurant(lines: DataFrame, names: DataFrame) -> DataFrame:
 def restaurant_name_resolution(names: DataFrame) -> DataFrame:
     """restaurant_id, name, name_rows, variants, rows across all exports."""
     rows = names.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("rows"))
-    best = _most_frequent_name(names, ["restaurant_id"])
+    best = most_frequent_name(names, ["restaurant_id"])
     joined = rows.join(best, "restaurant_id", "left")
     return joined.select(
         "restaurant_id",

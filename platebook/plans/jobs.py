@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platebook.operators import (
     approx,
     breakdowns,
+    changes,
     delivery,
+    delivery_forecast,
     dishes,
     graph,
     habits,
@@ -25,6 +27,7 @@ from platebook.operators import (
     quality,
     recommendations,
     restaurants,
+    reviews,
     sampling,
     spending,
     uploads,
@@ -185,6 +188,10 @@ def restaurant_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.restaurant_entity_groups(T.restaurant_names(spark, data_dir))
 
 
+def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.year_in_review(T.order_lines(spark, data_dir), T.restaurant_names(spark, data_dir))
+
+
 def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the model eagerly; returns ten untried restaurants per account."""
     return recommendations.restaurant_recommendations(T.order_lines(spark, data_dir))
@@ -228,6 +235,11 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_delivery_quantiles(_latest_trips(spark, data_dir))
 
 
+def delivery_minutes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the model eagerly; returns its answers for each account's newest delivery."""
+    return delivery_forecast.delivery_minutes_forecast(T.trips(spark, data_dir), T.exports(spark, data_dir))
+
+
 # Words --------------------------------------------------------------------
 
 def tokenize_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +415,13 @@ def export_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, "orders", runs=RESUME_RUNS)
 
 
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingests all uploads, then compares each account's exports, uploaded ones included."""
+    lines = T.order_lines(spark, data_dir)
+    uploaded = export_ingest(spark, data_dir).select(*lines.columns)
+    return changes.export_changes(lines.unionByName(uploaded), T.exports(spark, data_dir))
+
+
 def _fresh_table(folder: str) -> str:
     """A table name as new as the work folder that will hold its files."""
     return os.path.basename(folder).replace("-", "_")
@@ -476,6 +495,12 @@ def streaming_favorite_restaurants(spark: SparkSession, data_dir: str) -> DataFr
     return stream_charts.run_favorite_restaurants(spark, names, out, ck)
 
 
+def streaming_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-current-orders")
+    lines = stream_charts_log.table_stream(spark, data_dir, f"{T.ORDER_LINES}.parquet")
+    return stream_charts.run_current_orders(spark, lines, out, ck)
+
+
 def streaming_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream-ingest")
     uploads_stream = stream_charts_log.table_stream(spark, data_dir, f"{T.UPLOAD_LINES}.parquet")

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from datadirs import data_dir
 from platebook.operators import delivery, habits, restaurants, spending
+from platebook.operators.joins import rows_of_latest_exports
 from platebook.plans import ingest
 from platebook.sources import tables as T
 from platebook.streaming import changelog, charts
@@ -50,7 +52,9 @@ def test_restart_and_replay_do_not_double_count(spark, scratch):
     # First run sees two of four files, then stops.
     for name in ("part-001", "part-002"):
         os.rename(os.path.join(parts, name), os.path.join(src, name))
-    changelog.run_to_end(charts.write_changelog(charts.monthly_spend_updates(stream_of(spark, src, lines.schema)), out, ck))
+    updates = charts.monthly_spend_updates(stream_of(spark, src, lines.schema))
+    newest = changelog.newest_by("export_id", "year", "month")
+    changelog.run_to_end(changelog.write_changelog(updates, out, ck, newest, compact_every=1))
     # Forget the last committed batch so the restart replays it.
     commits = sorted(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
     os.remove(os.path.join(ck, "commits", str(commits[-1])))
@@ -63,6 +67,35 @@ def test_restart_and_replay_do_not_double_count(spark, scratch):
     assert same(got, spending.monthly_spend(lines))
 
 
+def test_current_orders_survive_compaction_at_any_moment(spark, scratch, monkeypatch):
+    lines = T.order_lines(spark, data_dir("sf0.01"))
+    want = rows_of_latest_exports(lines).checkpoint()
+    # The text's hash mixes newer and older exports, and spreads each over all batches.
+    src = split_by(lines.withColumn("_h", F.xxhash64(*lines.columns)), "_h", 5, f"{scratch}/src")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    got = charts.run_current_orders(spark, stream_of(spark, src, lines.schema), out, ck, compact_every=2)
+    assert same(got, want)
+    assert changelog.changes(spark, out).count() < lines.count()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    compacted = os.listdir(f"{out}/_compacted")
+    late = lines.where("export_id IS NULL").coalesce(1)
+    for batch in ("late-1", "late-2"):
+        late.write.parquet(f"{src}/{batch}")
+        assert same(charts.run_current_orders(spark, stream_of(spark, src, lines.schema), out, ck), want)
+    with monkeypatch.context() as patched:
+        patched.setattr(changelog, "commit_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            changelog.compact(spark, out, rows_of_latest_exports)
+    assert os.listdir(f"{out}/_compacted") == compacted
+    assert same(rows_of_latest_exports(changelog.changes(spark, out)).drop("batch"), want)
+    changelog.compact(spark, out, rows_of_latest_exports)
+    assert len(os.listdir(f"{out}/_compacted")) > len(compacted)
+    assert same(rows_of_latest_exports(changelog.changes(spark, out)).drop("batch"), want)
+
+
 def test_delivery_stats_stream_equals_batch(spark, scratch):
     trips = T.trips(spark, data_dir("sf0.01"))
     src = split_by(trips, "request_time", 3, os.path.join(scratch, "src"))
