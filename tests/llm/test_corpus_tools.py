@@ -1,11 +1,13 @@
 """Each corpus tool against a brute-force statement of its result, on small and odd rows."""
 
 import re
+import time
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platebook.llm import (
@@ -20,6 +22,7 @@ from platebook.llm import (
     repeated_text,
     sharding,
     suffix_sort,
+    tables,
     token_files,
 )
 
@@ -293,3 +296,16 @@ def test_ids_crc32_reads_ids_as_little_endian():
     import pandas as pd
 
     assert token_files.ids_crc32(pd.Series([[1, 2]])).tolist() == [crc32(b"\1\0\0\0\2\0\0\0")]
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def shuffles():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in re.findall(r"shuffle_\d+", disk.getAllFiles().mkString(" "))}
+
+    before = shuffles()
+    saved = tables.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before and saved.count() == 7
