@@ -23,17 +23,20 @@ ADDED_LATER = ("order_status", "currency")
 """Columns that older export files lack, so a missing value says nothing."""
 
 
-def _export_sequence(orders: DataFrame, exports: DataFrame) -> DataFrame:
-    """account_id, export_id, previous, next: each account's exports by delivery, unknown times first."""
+def _export_sequences(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """account_id, sequence: each account's exports by delivery, unknown times first, with their neighbours."""
     delivered = exports.groupBy("export_id").agg(F.max("delivered_at").alias("delivered_at"))
     by_delivery = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("delivered_at"), "export_id")
-    present = orders.select("account_id", "export_id").distinct().join(delivered, "export_id", "left")
-    return present.select(
+    present = lines.select("account_id", "export_id").distinct().join(delivered, "export_id", "left")
+    neighbours = present.select(
         "account_id",
         "export_id",
         F.lag("export_id").over(by_delivery).alias("previous"),
         F.lead("export_id").over(by_delivery).alias("next"),
     )
+    return neighbours.groupBy("account_id").agg(
+        F.collect_list(F.struct("export_id", "previous", "next")).alias("sequence")
+    )
 
 
 def _differs(column: str) -> Column:
@@ -54,15 +57,22 @@ def export_changes(lines: DataFrame, exports: DataFrame) -> DataFrame:
 
     Every order takes part twice, as its export's own and as what the next
     export is compared with, so one grouping by order finds all differences.
+    Lines move once, to their account's partition; all groupings happen there,
+    and accounts with a single export leave before any.
     """
     known = lines.where("order_id IS NOT NULL")
+    sequences = _export_sequences(known, exports).where(F.size("sequence") > 1)
+    compared = known.select("account_id", "export_id", "order_id", *COMPARED).join(
+        sequences.select("account_id"), "account_id", "left_semi"
+    )
     values = {c: F.when(F.col(c) != "", F.col(c)) for c in COMPARED} | {"order_price": amount("order_price")}
-    orders = known.groupBy("account_id", "export_id", "order_id").agg(
+    orders = compared.repartition("account_id").groupBy("account_id", "export_id", "order_id").agg(
         *[F.sort_array(F.collect_set(value)).alias(column) for column, value in values.items()]
     )
-    told = orders.join(_export_sequence(known, exports), ["account_id", "export_id"]).withColumn(
-        "told", F.struct(*COMPARED)
-    )
+    place = F.filter("sequence", lambda export: export["export_id"] == F.col("export_id"))[0]
+    told = orders.join(sequences, "account_id").select(
+        "account_id", "export_id", "order_id", F.struct(*COMPARED).alias("told"), place.alias("place")
+    ).select("*", "place.previous", "place.next")
     own = F.struct(F.col("export_id").alias("at"), F.col("previous").alias("before"), F.lit(True).alias("is_newer"))
     as_before = F.struct(F.col("next").alias("at"), F.col("export_id").alias("before"), F.lit(False).alias("is_newer"))
     roles = told.select("account_id", "order_id", "told", F.inline(F.array(own, as_before)))
