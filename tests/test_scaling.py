@@ -21,3 +21,8 @@ def moved_by_order(df):
 def test_changes_between_exports_move_lines_to_accounts_only(spark):
     folder = data_dir("sf0.001")
     assert not moved_by_order(changes.export_changes(T.order_lines(spark, folder), T.exports(spark, folder)))
+
+
+def test_recaps_move_lines_to_accounts_only(spark):
+    folder = data_dir("sf0.001")
+    assert not moved_by_order(reviews.year_in_review(T.order_lines(spark, folder), T.restaurant_names(spark, folder)))
