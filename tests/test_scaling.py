@@ -26,3 +26,9 @@ def test_changes_between_exports_move_lines_to_accounts_only(spark):
 def test_recaps_move_lines_to_accounts_only(spark):
     folder = data_dir("sf0.001")
     assert not moved_by_order(reviews.year_in_review(T.order_lines(spark, folder), T.restaurant_names(spark, folder)))
+
+
+def test_names_of_one_restaurant_take_no_part_in_rounds(spark):
+    ids = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "node string, number long")
+    edges = spark.createDataFrame([("a", "x"), ("b", "y"), ("b", "z"), ("c", "z")], "node string, key string")
+    assert sorted(map(tuple, graph._numbered_edges(edges, ids).collect())) == [(1, 1), (2, 1)]
