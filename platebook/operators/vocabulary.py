@@ -52,27 +52,22 @@ def remove_stop_words(lines: DataFrame, stop_words: DataFrame, lang: str = DEFAU
     )
 
 
+def _counted_tokens(lines: DataFrame, keys: list[str], cloud_only: bool) -> DataFrame:
+    """keys + token, lines: the tokens of each distinct item name, with the number of its lines."""
+    per_name = lines.groupBy(*keys, "item_name").agg(F.count(F.lit(1)).alias("lines"))
+    exploded = per_name.select(*keys, "lines", F.explode(item_tokens("item_name")).alias("token"))
+    return exploded.where(is_cloud_word("token")) if cloud_only else exploded
+
+
 def kept_token_counts(
     lines: DataFrame,
     stop_words: DataFrame,
     keys: list[str],
-    lang: str | None = DEFAULT_LANGUAGE,
+    lang: str = DEFAULT_LANGUAGE,
     cloud_only: bool = False,
 ) -> DataFrame:
-    """keys + token, occurrences over all lines, stop words removed.
-
-    With ``lang=None`` the stop words are taken per row from a ``lang``
-    column in ``keys``.
-    """
-    per_name = lines.groupBy(*keys, "item_name").agg(F.count(F.lit(1)).alias("lines"))
-    exploded = per_name.select(*keys, "lines", F.explode(item_tokens("item_name")).alias("token"))
-    if cloud_only:
-        exploded = exploded.where(is_cloud_word("token"))
-    if lang is None:
-        stops = stop_words.select("lang", F.col("word").alias("token")).distinct()
-        kept = exploded.join(stops, ["lang", "token"], "left_anti")
-    else:
-        kept = exploded.join(language_stop_words(stop_words, lang), "token", "left_anti")
+    """keys + token, occurrences over all lines, stop words removed."""
+    kept = _counted_tokens(lines, keys, cloud_only).join(language_stop_words(stop_words, lang), "token", "left_anti")
     return kept.groupBy(*keys, "token").agg(F.sum("lines").alias("occurrences"))
 
 
@@ -181,13 +176,17 @@ def export_language(exports: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def vocabulary_by_locale(lines: DataFrame, stop_words: DataFrame, exports: DataFrame) -> DataFrame:
-    """export_id, lang, token, occurrences: cloud words with the export's own stop words."""
-    langs = export_language(exports, stop_words)
-    with_lang = lines.select("export_id", "item_name").join(langs, "export_id", "left").withColumn(
-        "lang", F.coalesce("lang", F.lit(DEFAULT_LANGUAGE))
+    """export_id, lang, token, occurrences: cloud words with the export's own stop words.
+
+    Words are counted first, so only counts, not order lines, meet the exports' languages.
+    """
+    tokens = _counted_tokens(lines, ["export_id"], cloud_only=True)
+    counts = tokens.groupBy("export_id", "token").agg(F.sum("lines").alias("occurrences"))
+    with_lang = counts.join(export_language(exports, stop_words), "export_id", "left").select(
+        "export_id", F.coalesce("lang", F.lit(DEFAULT_LANGUAGE)).alias("lang"), "token", "occurrences"
     )
-    counts = kept_token_counts(with_lang, stop_words, ["export_id", "lang"], lang=None, cloud_only=True)
-    return counts.select("export_id", "lang", "token", "occurrences")
+    stops = stop_words.select("lang", F.col("word").alias("token")).distinct()
+    return with_lang.join(stops, ["lang", "token"], "left_anti").select("export_id", "lang", "token", "occurrences")
 
 
 def approx_top_tokens(lines: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:

@@ -28,6 +28,13 @@ def test_recaps_move_lines_to_accounts_only(spark):
     assert not moved_by_order(reviews.year_in_review(T.order_lines(spark, folder), T.restaurant_names(spark, folder)))
 
 
+def test_only_counted_words_meet_languages(spark):
+    folder = data_dir("sf0.001")
+    words = vocabulary.vocabulary_by_locale(T.order_lines(spark, folder), T.stop_words(spark, folder), T.exports(spark, folder))
+    after_join = plan(words, "optimizedPlan").split("Join LeftOuter, (export_id")[1].splitlines()
+    assert "Aggregate" in after_join[1]
+
+
 def test_names_of_one_restaurant_take_no_part_in_rounds(spark):
     ids = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "node string, number long")
     edges = spark.createDataFrame([("a", "x"), ("b", "y"), ("b", "z"), ("c", "z")], "node string, key string")
