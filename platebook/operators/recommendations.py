@@ -8,7 +8,11 @@ out, to measure whether the model would have found it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +23,14 @@ from platebook.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
+LONGEST = (4096, 65536)
+"""How many restaurants, those with the longest factors first, are scored before all are."""
+
+SCORES_AT_ONCE = 1 << 22
+
+ROUNDING = 1.00001
+"""Allows for the rounding of scores."""
+
 
 def discoveries(lines: DataFrame) -> DataFrame:
     """account_id, restaurant_id, orders, held_out: the pairs of all accounts.
@@ -47,8 +59,8 @@ def numbered(table: DataFrame, column: str, number: str) -> DataFrame:
     return running_totals(values, [F.col(column)], "one", number).select(column, F.col(number).cast("int"))
 
 
-def untried(model: ALSModel, learned: DataFrame, n: int) -> DataFrame:
-    """user, item, score: the ``n`` best restaurants that each user has not tried, by rank.
+def _best_of_all(model: ALSModel, learned: DataFrame, n: int) -> DataFrame:
+    """user, item, rating: the ``n`` best untried restaurants of each user, by scoring all.
 
     A user with t tried restaurants needs the model's best n + t. Users are asked for in classes of
     like t, each class four times the one before, so few users get long lists.
@@ -64,7 +76,60 @@ def untried(model: ALSModel, learned: DataFrame, n: int) -> DataFrame:
     for more in found[1:]:
         candidates = candidates.union(more)
     new = candidates.join(learned.select("user", "item"), ["user", "item"], "left_anti")
-    return top_n_per_group(new, ["user"], [F.desc("rating"), F.asc("item")], n)
+    return top_n_per_group(new, ["user"], [F.desc("rating"), F.asc("item")], n).drop("rank")
+
+
+def _best_of_longest(users: DataFrame, items: np.ndarray, factors: np.ndarray, beyond: float, n: int) -> DataFrame:
+    """user, sure, best: the ``n`` best untried among the given items, and whether no other item can be better.
+
+    ``beyond`` is the greatest length of any other item's factors; a score is never more than the
+    product of both lengths.
+    """
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at_once = max(1, SCORES_AT_ONCE // len(items))
+        for batch in batches:
+            for at in range(0, len(batch), at_once):
+                some = batch.iloc[at : at + at_once]
+                own = np.stack(some["features"].to_numpy())
+                scores, found, sure = own @ factors.T, [], []
+                for row, tried, length in zip(scores, some["tried"], np.linalg.norm(own, axis=1), strict=True):
+                    row[np.isin(items, tried)] = -np.inf
+                    top = np.flatnonzero(row >= np.partition(row, -n)[-n]) if len(row) > n else np.arange(len(row))
+                    top = top[np.lexsort((items[top], -row[top]))][:n]
+                    top = top[row[top] > -np.inf]
+                    found.append([{"item": int(items[i]), "rating": float(row[i])} for i in top])
+                    sure.append(beyond < 0 or (len(top) == n and row[top[-1]] > length * beyond * ROUNDING))
+                yield pd.DataFrame({"user": some["user"], "sure": sure, "best": found})
+
+    return users.mapInPandas(best, "user int, sure boolean, best array<struct<item int, rating float>>")
+
+
+def untried(model: ALSModel, learned: DataFrame, n: int) -> DataFrame:
+    """user, item, rating, rank: the ``n`` best restaurants that each user has not tried.
+
+    Restaurants with long factors are scored first. For most users the lengths then prove that
+    no other restaurant scores better; only the rest go on to more restaurants, and in the end to all.
+    """
+    lengths = model.itemFactors.withColumn(
+        "length", F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    ).checkpoint()
+    tried = learned.groupBy("user").agg(F.collect_set("item").alias("tried"))
+    users = model.userFactors.withColumnRenamed("id", "user").join(tried, "user").checkpoint()
+    found = []
+    for count in LONGEST:
+        longest = lengths.orderBy(F.desc("length"), "id").limit(count + 1).collect()
+        beyond = longest[count]["length"] if len(longest) > count else -1.0
+        items = np.array([row["id"] for row in longest[:count]])
+        factors = np.array([row["features"] for row in longest[:count]], np.float32)
+        scored = _best_of_longest(users, items, factors, beyond, n).checkpoint()
+        found.append(scored.where("sure").select("user", F.inline("best")))
+        users = users.join(scored.where("NOT sure"), "user", "left_semi").checkpoint()
+        if users.isEmpty():
+            break
+    else:
+        found.append(_best_of_all(model, learned.join(users, "user", "left_semi"), n))
+    return top_n_per_group(reduce(DataFrame.union, found), ["user"], [F.desc("rating"), F.asc("item")], n)
 
 
 def restaurant_recommendations(lines: DataFrame, n: int = 10, factors: int = 4, seed: int = 7) -> DataFrame:
