@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platebook.operators import delivery, habits, restaurants, spending, vocabulary
 from platebook.operators.uploads import NAME_COLUMNS, ORDER_COLUMNS, TRIP_COLUMNS, shaped_rows
-from platebook.session import checkpoint_dir
+from platebook.session import checkpoint_dir, setting
 from platebook.sources.files import file_lines
 from platebook.sources.uploads import NAMES_FILE, ORDER_FILE, TRIPS_FILE, parsed_files
 
@@ -35,7 +35,9 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> Export
     """
     checkpoint_dir(spark)
     lines = file_lines(spark, paths)
-    parsed = parsed_files(spark, lines).checkpoint()
+    # Stored lines take far less room than in memory; taken for a small table, all of them would be broadcast.
+    with setting(spark, "spark.sql.sources.fileCompressionFactor", "30"):
+        parsed = parsed_files(spark, lines).checkpoint()
     rejected = parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason")
     return ExportFiles(
         shaped_rows(parsed, ORDER_FILE, ORDER_COLUMNS),

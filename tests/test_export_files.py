@@ -66,6 +66,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_small_files_are_stored_together(spark, scratch):
+    for i in range(400):
+        with open(os.path.join(scratch, f"{i}.csv"), "w") as file:
+            file.write(f"number\n{i}\n")
+    lines = file_lines(spark, scratch)
+    assert lines.where(F.concat("line", F.lit(".csv")) == F.col("file_name")).where("line_no = 1").count() == 400
+    assert len(lines.inputFiles()) < 8
+
+
 def test_a_delimited_file_gets_its_types(spark, scratch):
     path = os.path.join(scratch, "own.csv")
     with open(path, "w") as file:
