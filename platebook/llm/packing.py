@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from platebook.llm import bins, tables, tokens
 from platebook.llm.token_files import ids_crc32
+from platebook.session import setting
 
 PIECES = "id long, piece int, start long, length int, part int, nth long, ids array<int>"
 
@@ -68,7 +69,8 @@ def token_pieces(
                 )
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return tables.saved(rows.mapInArrow(cut, PIECES), "token-pieces")
+    with setting(docs.sparkSession, *tokens.SMALL_BATCHES):
+        return tables.saved(rows.mapInArrow(cut, PIECES), "token-pieces")
 
 
 def places(fillings: list[bins.Filling]) -> dict[int, tuple[np.ndarray, ...]]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platebook.llm import tables, tokens
-from platebook.session import fresh_work_dir
+from platebook.session import fresh_work_dir, setting
 
 FIELDS = "id long, part int, part_start long, n_tokens long, ids array<int>"
 WRITER = {
@@ -67,7 +67,8 @@ def write_tokens(
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
     )
-    ordered.mapInArrow(encode, FIELDS).write.options(**WRITER).parquet(path)
+    with setting(docs.sparkSession, *tokens.SMALL_BATCHES):
+        ordered.mapInArrow(encode, FIELDS).write.options(**WRITER).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -100,6 +101,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = fresh_work_dir(spark, "tokens")
     write_tokens(tables.documents(spark, data_dir), path, tokenizer_file, end_id=2)
-    return read_tokens(spark, path).select(
+    checked = read_tokens(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.pandas_udf(ids_crc32, "long")("ids").alias("ids_crc32")
     )
+    with setting(spark, *tokens.SMALL_BATCHES):
+        return tables.saved(checked, "token-checksums")

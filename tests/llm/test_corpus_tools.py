@@ -3,9 +3,12 @@
 import re
 import time
 from collections import Counter, defaultdict
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +27,7 @@ from platebook.llm import (
     suffix_sort,
     tables,
     token_files,
+    tokens,
 )
 
 
@@ -42,6 +46,24 @@ def test_tokens_survive_the_round_trip(spark, make_docs, odd_rows, tokenizer_fil
     assert [r.start for r in rows] == np.cumsum([0, *[len(r.ids) for r in rows]])[:-1].tolist()
 
 
+def test_many_documents_are_read_back_in_small_batches(spark, tokenizer_file, tmp_path, monkeypatch):
+    spark.range(3000).selectExpr("id AS doc_id", "repeat('a ', 1000) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(token_files, "ids_crc32", lambda ids: pd.Series([int(ids.map(len).sum())] * len(ids)))
+    rows = token_files.document_tokens(spark, str(tmp_path), tokenizer_file).collect()
+    assert len(rows) == 3000 and sum(row.n_tokens for row in rows) > 3_000_000
+    assert max(row.ids_crc32 for row in rows) < 1_500_000
+
+
+def test_ids_stay_right_when_an_encoder_forgets_words(words_of, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 100)
+    encoder = tokens.WordEncoder(tokens.read_definition(tokenizer_file))
+    for batch in range(12):
+        texts = [words_of(batch), "the same words  again", words_of(batch // 3), None, words_of(5)]
+        found = [ids[a:b].tolist() for _, ends, ids in encoder.encode(pa.array(texts), 2) for a, b in pairwise(ends)]
+        assert found == [tokens_of(tokenizer_file, text) for text in texts]
+        assert len(encoder.known) < 100 + 3 * 60 + 5
+
+
 @pytest.mark.parametrize("capacity", [5, 64])
 def test_packing_places_every_token_once(make_docs, odd_rows, tokenizer_file, capacity):
     docs = make_docs([row for row in odd_rows if row[0] != 7])
@@ -293,8 +315,6 @@ def test_empty_tables(spark, make_docs, tokenizer_file, tmp_path):
 
 
 def test_ids_crc32_reads_ids_as_little_endian():
-    import pandas as pd
-
     assert token_files.ids_crc32(pd.Series([[1, 2]])).tolist() == [crc32(b"\1\0\0\0\2\0\0\0")]
 
 
